@@ -130,7 +130,11 @@ def rescale(ranks: DataFrame, keys: list[str] = (), total: str = "count") -> Dat
     scaled = F.col("x") * target / F.col("sx")
     if keys:
         return ranks.join(F.broadcast(agg), keys).select(*keys, "id", scaled.alias("score"))
-    return ranks.crossJoin(F.broadcast(agg)).select("id", scaled.alias("score"))
+    row = agg.first()
+    if row is None:
+        return ranks.select("id", F.col("x").alias("score"))
+    factor = (row["nv"] if total == "count" else 1.0) / row["sx"]
+    return ranks.select("id", (F.col("x") * F.lit(factor)).alias("score"))
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, iterations: int = 5,
@@ -152,6 +156,29 @@ def pagerank(vertices: DataFrame, edges: DataFrame, iterations: int = 5,
     return rescale(ranks, keys)
 
 
+def pagerank_snapshots(vertices: DataFrame, edges: DataFrame, counts,
+                       keys: list[str] = (), reset: float = RESET) -> DataFrame:
+    """``(iterations, keys..., id, score)`` for each count in ``counts``.
+
+    Each count is an independent static run from r0; as the runs share their
+    first rounds, one loop to the largest count saves the ranks after each
+    requested count and rescales them separately.
+    """
+    counts = sorted({check_iterations(k) for k in counts})
+    keys = list(keys)
+    w, vertices = materialize_graph(vertices, edges, keys)
+    ranks = initial_ranks(vertices, keys)
+    out = None
+    for i in range(1, counts[-1] + 1):
+        ranks = step(w, ranks, vertices, keys, reset)
+        if i in counts or i % CUT_EVERY == 0:
+            ranks = save(ranks, "ranks")
+        if i in counts:
+            snap = rescale(ranks, keys).select(F.lit(i).alias("iterations"), *keys, "id", "score")
+            out = snap if out is None else out.unionByName(snap)
+    return out
+
+
 def converged_pagerank(vertices: DataFrame, edges: DataFrame, keys: list[str] = (),
                        tolerance: float = 1e-12, max_rounds: int = 1000,
                        reset: float = RESET) -> tuple[DataFrame, int]:
