@@ -74,9 +74,11 @@ def check_iterations(iterations) -> int:
 
 def transition(edges: DataFrame, keys: list[str] = ()) -> DataFrame:
     """``(keys..., src, dst, p)``: parallel edges collapsed, ``p`` the share of
-    the source's out-edges going to ``dst``."""
+    the source's out-edges going to ``dst``.  An ``n`` column, when present,
+    gives the number of parallel edges a row stands for."""
     keys = list(keys)
-    pairs = edges.groupBy(*keys, "src", "dst").agg(F.count("*").alias("n"))
+    n = F.sum("n") if "n" in edges.columns else F.count("*")
+    pairs = edges.groupBy(*keys, "src", "dst").agg(n.alias("n"))
     out = pairs.groupBy(*keys, "src").agg(F.sum("n").alias("out"))
     return (pairs.join(out, [*keys, "src"])
             .select(*keys, "src", "dst", (F.col("n") / F.col("out")).alias("p")))
@@ -179,6 +181,37 @@ def pagerank_snapshots(vertices: DataFrame, edges: DataFrame, counts,
     return out
 
 
+def pagerank_until(vertices: DataFrame, edges: DataFrame, stops: dict[str, int],
+                   key: str = "graph", reset: float = RESET) -> DataFrame:
+    """Static PageRank for many graphs, each with its own iteration count.
+
+    ``stops`` maps each value of the ``key`` column to its iteration count.
+    All graphs advance together; after round i the graphs whose count is i
+    are rescaled, saved and dropped from the loop.
+    """
+    stops = {g: check_iterations(k) for g, k in stops.items()}
+    if not stops:
+        return vertices.sparkSession.createDataFrame([], f"{key} string, id bigint, score double")
+    w, vertices = materialize_graph(vertices, edges, [key])
+    ranks = initial_ranks(vertices, [key])
+    done = []
+    for i in range(1, max(stops.values()) + 1):
+        ranks = step(w, ranks, vertices, [key], reset)
+        ending = [g for g, k in stops.items() if k == i]
+        if ending or i % CUT_EVERY == 0:
+            ranks = save(ranks, "ranks")
+        if ending:
+            finished = F.col(key).isin(*ending)
+            done.append(save(rescale(ranks.where(finished), [key]), "scores"))
+            ranks = ranks.where(~finished)
+            w = w.where(~finished)
+            vertices = vertices.where(~finished)
+    out = done[0]
+    for d in done[1:]:
+        out = out.unionByName(d)
+    return out
+
+
 def converged_pagerank(vertices: DataFrame, edges: DataFrame, keys: list[str] = (),
                        tolerance: float = 1e-12, max_rounds: int = 1000,
                        reset: float = RESET) -> tuple[DataFrame, int]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rookery.functions.tags import ALL_GAMES, event_class, player_id, scope_rule
 from rookery.operators.graph import _colour_slots
-from rookery.operators.pagerank import check_iterations, pagerank, save
+from rookery.operators.pagerank import check_iterations, pagerank, pagerank_until, save
 
 INNER, OUTER = "inner", "outer"
 
@@ -113,3 +113,51 @@ def top_ranked(ranking: DataFrame, n: int = 100) -> DataFrame:
     w = Window.orderBy(F.col("outerPRgraph").desc(), F.col("name").cast("binary"))
     return top.select(F.row_number().over(w).alias("rank"), "name", "outerPRgraph",
                       "innerPRgraph")
+
+
+def rank_requests(records: DataFrame, requests: list[dict]) -> DataFrame:
+    """Rank players for many requests in one loop.
+
+    Each request is a dict with ``key`` (a string), ``iterations``, ``scope``
+    and ``archives`` (the archive names it reads).  Its vertices are the
+    players of those archives, its edges the in-scope decisive games there.
+    Decisive games are first collapsed per ``(archive, class, winner, loser)``
+    and player names per archive, so each request only sums small tables.
+    Returns ``key, name, innerPRgraph, outerPRgraph``.
+    """
+    spark = records.sparkSession
+    base = save(records.select("archive", "event_tag", "white", "black", "result"), "requests-in")
+    names = save(_colour_slots(base, "archive").select("archive", "name").distinct()
+                 .select("archive", "name", player_id("name").alias("id")), "requests-names")
+    w = F.when(F.col("result") == "1-0", F.col("white")).otherwise(F.col("black"))
+    lo = F.when(F.col("result") == "1-0", F.col("black")).otherwise(F.col("white"))
+    pairs = save(base.where(F.col("result").isin("1-0", "0-1") & F.col("white").isNotNull()
+                            & F.col("black").isNotNull())
+                 .groupBy("archive", event_class("event_tag").alias("event"),
+                          player_id(w).alias("w"), player_id(lo).alias("l"))
+                 .agg(F.count("*").alias("n")), "requests-pairs")
+    plan = [(str(r["key"]), a, r["scope"]) for r in requests for a in r["archives"]]
+    if not plan:
+        return spark.createDataFrame(
+            [], "key string, name string, innerPRgraph double, outerPRgraph double")
+    # One row per (request, archive): as many rows as requests name archives.
+    req = F.broadcast(spark.createDataFrame(plan, "key string, archive string, scope string"))
+    directions = F.explode(F.array(F.lit(INNER), F.lit(OUTER))).alias("direction")
+    graph = F.concat_ws("/", "key", "direction")
+    vertices = (names.join(req, "archive").select("key", "id").distinct()
+                .select("key", "id", directions).select(graph.alias("graph"), "id"))
+    kept = pairs.join(req, "archive").where(scope_rule(F.col("scope"), F.col("event")))
+    edges = (kept.select("key", "n", F.explode(F.array(
+        F.struct(F.lit(INNER).alias("direction"), F.col("w").alias("src"), F.col("l").alias("dst")),
+        F.struct(F.lit(OUTER).alias("direction"), F.col("l").alias("src"), F.col("w").alias("dst"))
+    )).alias("e")).select(F.concat_ws("/", "key", "e.direction").alias("graph"),
+                          "e.src", "e.dst", "n"))
+    stops = {f"{r['key']}/{d}": int(r["iterations"]) for r in requests for d in (INNER, OUTER)}
+    scores = pagerank_until(vertices, edges, stops)
+    split = (scores.withColumn("key", F.regexp_extract("graph", r"^(.*)/[a-z]+$", 1))
+             .withColumn("direction", F.regexp_extract("graph", r"/([a-z]+)$", 1)))
+    both = split.groupBy("key", "id").agg(
+        F.max(F.when(F.col("direction") == INNER, F.col("score"))).alias("innerPRgraph"),
+        F.max(F.when(F.col("direction") == OUTER, F.col("score"))).alias("outerPRgraph"))
+    who = names.select("id", "name").distinct()
+    return both.join(who, "id").select("key", "name", "innerPRgraph", "outerPRgraph")

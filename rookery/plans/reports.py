@@ -388,3 +388,9 @@ def late_chunks(spark, folder):
     return pl.late_chunks(chunks(spark, folder), table(spark, folder, "archives"))
 
 
+
+
+def ranking_run_validation(spark, folder):
+    from rookery.plans.requests import validate
+    return validate(table(spark, folder, "ranking_runs"), table(spark, folder, "archives")).select(
+        "run_id", "accepted", "reason", "matched_archives", "table_name")

@@ -58,10 +58,10 @@ def distinct_chunks(chunks: DataFrame) -> DataFrame:
     return chunks.dropDuplicates(["archive", "seq"])
 
 
-def _pieces(chunks: DataFrame) -> DataFrame:
+def _pieces(chunks: DataFrame, dedupe: bool = True) -> DataFrame:
     """Each distinct chunk split at its record starts, one row per piece."""
     return (
-        distinct_chunks(chunks)
+        (distinct_chunks(chunks) if dedupe else chunks)
         .select("archive", "seq", "landed_at",
                 F.posexplode(F.split("body", RECORD_SPLIT)).alias("piece", "text"))
         .withColumn("is_record", F.col("text").rlike(RECORD_START))
@@ -135,15 +135,16 @@ def _merge_heads(records: DataFrame, pieces: DataFrame, tags, extra) -> DataFram
 
 
 def game_records(chunks: DataFrame, tags=TAG_COLUMNS, extra=SITE,
-                 merge_heads: bool = True) -> DataFrame:
+                 merge_heads: bool = True, dedupe: bool = True) -> DataFrame:
     """One row per record of every archive: ``archive, seq, piece, landed_at``
     and one nullable string column per tag (the first value of that tag).
 
     ``tags`` defaults to the twelve tags of a game row; ``extra`` adds more
     (the Site tag by default).  Repeated deliveries of a chunk give one set of
-    records; republished games stay.
+    records; republished games stay.  ``dedupe=False`` skips that step for
+    input already free of repeats (a de-duplicated stream).
     """
-    pieces = _pieces(chunks)
+    pieces = _pieces(chunks, dedupe)
     records = pieces.where("is_record").select(
         "archive", "seq", "piece", "landed_at", *tag_values("text", tags, extra))
     if merge_heads:

@@ -31,7 +31,7 @@ def archive_texts(chunks_path: str) -> dict[str, str]:
 def split_records(text: str) -> list[str]:
     records, cur = [], None
     for i, line in enumerate(text.split("\n")):
-        start = line.startswith("[Event ") or (i == 0 and line.startswith("﻿[Event "))
+        start = line.startswith("[Event ") or (i == 0 and line.startswith("\uFEFF[Event "))
         if start:
             if cur is not None:
                 records.append("\n".join(cur))
