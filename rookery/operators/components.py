@@ -233,7 +233,7 @@ def graph_summary(records: DataFrame, games_rows: int | None = None,
     e = save(e, "gs-edges")
     edge_stats = e.groupBy("scope").agg(
         F.count("*").alias("edges"),
-        F.sum((F.col("src") == F.col("dst")).cast("long")).alias("self_loops"))
+        F.count_if(F.col("src") == F.col("dst")).alias("self_loops"))
     pairs = e.select("scope", "src", "dst").distinct().groupBy("scope").agg(
         F.count("*").alias("distinct_pairs"))
     ends = e.select("scope", F.explode(F.array(
@@ -242,7 +242,7 @@ def graph_summary(records: DataFrame, games_rows: int | None = None,
     per_vertex = ends.groupBy("scope", "x.id").agg(F.sum("x.o").alias("o"), F.sum("x.i").alias("i"))
     vstats = per_vertex.groupBy("scope").agg(
         F.count("*").alias("touched"),
-        F.sum(((F.col("i") > 0) & (F.col("o") == 0)).cast("long")).alias("sinks"))
+        F.count_if((F.col("i") > 0) & (F.col("o") == 0)).alias("sinks"))
     scope_rows = F.explode(F.array(*[F.lit(s) for s in scopes])).alias("scope")
     spark = records.sparkSession
     out = (spark.range(1).select(scope_rows)

@@ -32,7 +32,7 @@ def distinct_players(records: DataFrame) -> DataFrame:
     """
     return (_colour_slots(records).groupBy("name").agg(
         F.sum(F.col("as_white").cast("long")).alias("games_as_white"),
-        F.sum((~F.col("as_white")).cast("long")).alias("games_as_black")))
+        F.count_if(~F.col("as_white")).alias("games_as_black")))
 
 
 def player_names(records: DataFrame) -> DataFrame:

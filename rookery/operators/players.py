@@ -37,7 +37,7 @@ def head_to_head(records: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("games"),
                  F.sum(F.coalesce(a_won, F.lit(False)).cast("long")).alias("a_wins"),
                  F.sum(F.coalesce(b_won, F.lit(False)).cast("long")).alias("b_wins"),
-                 F.sum((F.col("winner") == "D").cast("long")).alias("draws")))
+                 F.count_if(F.col("winner") == "D").alias("draws")))
 
 
 def win_loss_record(records: DataFrame) -> DataFrame:
@@ -48,9 +48,9 @@ def win_loss_record(records: DataFrame) -> DataFrame:
     w = F.col("winner")
     return slots.groupBy("name").agg(
         F.count("*").alias("games"),
-        F.sum((w == mine).cast("long")).alias("wins"),
-        F.sum((w == theirs).cast("long")).alias("losses"),
-        F.sum((w == "D").cast("long")).alias("draws"),
+        F.count_if(w == mine).alias("wins"),
+        F.count_if(w == theirs).alias("losses"),
+        F.count_if(w == "D").alias("draws"),
         F.sum(w.isNull().cast("long")).alias("no_result"))
 
 
@@ -154,7 +154,7 @@ def win_streaks(records_with_ordinal: DataFrame) -> DataFrame:
     per_run = (runs.where("won").groupBy("name", "bucket", "losses_before")
                .agg(F.count("*").alias("run")))
     per_bucket_games = slots.groupBy("name", "bucket").agg(
-        F.count("*").alias("n"), F.sum((~F.col("won")).cast("long")).alias("nonwins"))
+        F.count("*").alias("n"), F.count_if(~F.col("won")).alias("nonwins"))
     runs_summary = per_run.groupBy("name", "bucket").agg(
         F.max("run").alias("best"),
         F.max(F.when(F.col("losses_before") == 0, F.col("run"))).alias("head"),

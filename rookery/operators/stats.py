@@ -23,9 +23,9 @@ def _score(winner: str = "Winner") -> F.Column:
 def _outcome_counts() -> list[F.Column]:
     return [
         F.count("*").alias("games"),
-        F.sum((F.col("Winner") == "W").cast("long")).alias("white_wins"),
-        F.sum((F.col("Winner") == "B").cast("long")).alias("black_wins"),
-        F.sum((F.col("Winner") == "D").cast("long")).alias("draws"),
+        F.count_if(F.col("Winner") == "W").alias("white_wins"),
+        F.count_if(F.col("Winner") == "B").alias("black_wins"),
+        F.count_if(F.col("Winner") == "D").alias("draws"),
     ]
 
 
