@@ -9,6 +9,8 @@ from rookery.functions.tags import (
     is_standard,
     player_id,
     rating_value,
+    tag_arrays,
     tag_values,
+    with_tags,
     winner_code,
 )

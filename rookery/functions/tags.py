@@ -41,17 +41,19 @@ ALL_GAMES = "ALL_GAMES"
 TAG_LINE = r'(?md)^\[([A-Za-z0-9_]+) "(.*)"\][ \t]*\r?$'
 
 
-def tag_values(text: Column | str, tags: list[tuple[str, str]] = TAG_COLUMNS,
-               extra: list[tuple[str, str]] = ()) -> list[Column]:
-    """Columns holding the first value of each wanted tag in ``text``.
-
-    The record is scanned twice (names, values) whatever the number of tags;
-    a tag that does not occur gives null, a tag given twice keeps its first
-    value.  ``extra`` adds more (tag, column) pairs, such as ``Site``.
-    """
+def tag_arrays(text: Column | str) -> list[Column]:
+    """``_tag_names`` and ``_tag_values``: every tag line of ``text`` in order."""
     text = F.col(text) if isinstance(text, str) else text
-    names = F.regexp_extract_all(text, F.lit(TAG_LINE), 1)
-    values = F.regexp_extract_all(text, F.lit(TAG_LINE), 2)
+    return [F.regexp_extract_all(text, F.lit(TAG_LINE), 1).alias("_tag_names"),
+            F.regexp_extract_all(text, F.lit(TAG_LINE), 2).alias("_tag_values")]
+
+
+def tag_values(tags: list[tuple[str, str]] = TAG_COLUMNS,
+               extra: list[tuple[str, str]] = ()) -> list[Column]:
+    """Columns holding the first value of each wanted tag, read from the
+    ``_tag_names`` / ``_tag_values`` arrays of ``tag_arrays``; a tag that does
+    not occur gives null, a tag given twice keeps its first value."""
+    names, values = F.col("_tag_names"), F.col("_tag_values")
     cols = []
     for tag, name in list(tags) + list(extra):
         pos = F.array_position(names, tag).cast("int")
@@ -59,6 +61,19 @@ def tag_values(text: Column | str, tags: list[tuple[str, str]] = TAG_COLUMNS,
     return cols
 
 
+def with_tags(df, text: str, keep: list[str], tags: list[tuple[str, str]] = TAG_COLUMNS,
+              extra: list[tuple[str, str]] = ()):
+    """``keep`` columns plus one column per tag, parsed from ``text``.
+
+    The record is scanned twice (tag names, tag values) whatever the number
+    of tags.  The two arrays are built in their own projection: Spark keeps
+    an expensive expression used by several columns in a projection of its
+    own instead of evaluating it once per column.
+    """
+    return (df.select(*keep, *tag_arrays(text))
+            .select(*keep, *tag_values(tags, extra)))
+
+
 def event_class(event_tag: Column | str = "event_tag") -> Column:
     """Speed class by position: from the 7th character to the next space.
 

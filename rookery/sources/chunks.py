@@ -31,7 +31,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rookery.functions.tags import TAG_COLUMNS, TAG_LINE, tag_values
+from rookery.functions.tags import TAG_COLUMNS, TAG_LINE, with_tags
 
 # Split point between records inside a body: the line end before "[Event ".
 RECORD_SPLIT = r"\n(?=\[Event )"
@@ -54,8 +54,14 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_chunks(chunks: DataFrame) -> DataFrame:
-    """One row per ``(archive, seq)``; repeated deliveries are identical."""
-    return chunks.dropDuplicates(["archive", "seq"])
+    """One row per ``(archive, seq)``; repeated deliveries are identical.
+
+    The keys are never null; stating it here gives every branch that reads
+    the chunks the same plan below the de-duplicating shuffle, so Spark runs
+    that shuffle once and reuses it.
+    """
+    keyed = chunks.where(F.col("archive").isNotNull() & F.col("seq").isNotNull())
+    return keyed.dropDuplicates(["archive", "seq"])
 
 
 def _pieces(chunks: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -109,27 +115,43 @@ def _owner_of_heads(starts: DataFrame, heads: DataFrame) -> DataFrame:
             .where(F.col("owner_seq").isNotNull()))
 
 
-def _merge_heads(records: DataFrame, pieces: DataFrame, tags, extra) -> DataFrame:
+def _has_record(body: str = "body"):
+    """A record starts somewhere in the chunk (plain substring tests)."""
+    b = F.col(body)
+    return b.startswith("[Event ") | b.startswith("\ufeff[Event ") | b.contains("\n[Event ")
+
+
+def _merge_heads(records: DataFrame, chunks: DataFrame, tags, extra) -> DataFrame:
     """Fill tags missing from a record with those of the head fragments that
-    continue it (chunks after it with text before their own first record)."""
-    heads = pieces.where((F.col("piece") == 0) & ~F.col("is_record")
-                         & F.col("text").rlike(ANY_TAG_LINE))
-    starts = (pieces.where("is_record").groupBy("archive", "seq")
-              .agg(F.max("piece").alias("last_piece")))
-    owners = _owner_of_heads(starts.select("archive", "seq"), heads.select("archive", "seq"))
+    continue it (chunks after it with text before their own first record).
+
+    Only chunks whose body does not open with a record are split again, and
+    the owning chunks are looked up on (archive, seq) keys alone, so when no
+    chunk carries such a fragment this costs a key-only pass.
+    """
+    d = distinct_chunks(chunks)
+    heads = (d.where(~F.col("body").rlike(RECORD_START))
+             .select("archive", "seq", F.split("body", RECORD_SPLIT)[0].alias("text"))
+             .where(F.col("text").rlike(ANY_TAG_LINE)))
+    starts = d.where(_has_record()).select("archive", "seq")
+    owners = _owner_of_heads(starts, heads.select("archive", "seq"))
     cols = [c for _, c in list(tags) + list(extra)]
-    head_tags = heads.select("archive", "seq", *tag_values("text", tags, extra))
-    merged = (head_tags.join(owners, ["archive", "seq"])
-              .groupBy("archive", F.col("owner_seq").alias("seq"))
+    head_tags = with_tags(heads, "text", ["archive", "seq"], tags, extra)
+    owned = head_tags.join(owners, ["archive", "seq"])
+    last = (d.join(owned.select("archive", F.col("owner_seq").alias("seq")).distinct(),
+                   ["archive", "seq"], "left_semi")
+            .select("archive", "seq",
+                    (F.size(F.split("body", RECORD_SPLIT)) - 1).alias("last_piece")))
+    merged = (owned.groupBy("archive", F.col("owner_seq").alias("seq"))
               .agg(*[F.min(F.when(F.col(c).isNotNull(), F.struct(F.col("seq").alias("o"),
                                                                   F.col(c).alias("v"))))
                      .getField("v").alias("h_" + c) for c in cols])
-              .join(starts, ["archive", "seq"]))
+              .join(last, ["archive", "seq"]))
     out = records.join(merged, ["archive", "seq"], "left")
-    last = F.col("piece") == F.col("last_piece")
+    is_last = F.col("piece") == F.col("last_piece")
     return out.select(
         *[c for c in records.columns if c not in cols],
-        *[F.when(last, F.coalesce(F.col(c), F.col("h_" + c))).otherwise(F.col(c)).alias(c)
+        *[F.when(is_last, F.coalesce(F.col(c), F.col("h_" + c))).otherwise(F.col(c)).alias(c)
           for c in cols],
     ).select(*records.columns)
 
@@ -145,10 +167,10 @@ def game_records(chunks: DataFrame, tags=TAG_COLUMNS, extra=SITE,
     input already free of repeats (a de-duplicated stream).
     """
     pieces = _pieces(chunks, dedupe)
-    records = pieces.where("is_record").select(
-        "archive", "seq", "piece", "landed_at", *tag_values("text", tags, extra))
+    records = with_tags(pieces.where("is_record"), "text",
+                        ["archive", "seq", "piece", "landed_at"], tags, extra)
     if merge_heads:
-        records = _merge_heads(records, pieces, tags, extra)
+        records = _merge_heads(records, chunks, tags, extra)
     return records
 
 
