@@ -394,3 +394,14 @@ def ranking_run_validation(spark, folder):
     from rookery.plans.requests import validate
     return validate(table(spark, folder, "ranking_runs"), table(spark, folder, "archives")).select(
         "run_id", "accepted", "reason", "matched_archives", "table_name")
+
+
+def result_prediction(spark, folder, cutoff: str = "2020.10.01"):
+    from rookery.operators.ratings import predict_white_score
+    ranked = g.games_table(ordered_records(spark, folder), keep=["ordinal"])
+    return predict_white_score(ranked, cutoff)
+
+
+def elo_rating_replay(spark, folder, period: str = "month"):
+    from rookery.operators.ratings import elo_replay
+    return elo_replay(games(spark, folder), period)
