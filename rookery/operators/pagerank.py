@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,7 +92,13 @@ def materialize_graph(vertices: DataFrame, edges: DataFrame, keys: list[str] = (
     archive scan, so a round's plan is only the join and the sum.
     """
     keys = list(keys)
-    w = save(transition(edges, keys), "edges")
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    saved = save(transition(edges, keys), "edges")
+    # Kept hash-partitioned by source like the ranks each round produces, so
+    # the per-round join reads the edges in place and only messages shuffle.
+    # A lost cached block is rebuilt from the saved table.
+    w = saved.repartition(parts, *keys, "src").persist(StorageLevel.MEMORY_AND_DISK)
     v = save(vertices.select(*keys, "id"), "vertices")
     return w, v
 
@@ -153,8 +160,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, iterations: int = 5,
     ranks = initial_ranks(vertices, keys)
     for i in range(1, iterations + 1):
         ranks = step(w, ranks, vertices, keys, reset)
-        if i % CUT_EVERY == 0 and i < iterations:
-            ranks = checkpoint(ranks)
+        if i % CUT_EVERY == 0 or i == iterations:
+            ranks = save(ranks, "ranks")
+    w.unpersist()
     return rescale(ranks, keys)
 
 
@@ -178,6 +186,7 @@ def pagerank_snapshots(vertices: DataFrame, edges: DataFrame, counts,
         if i in counts:
             snap = rescale(ranks, keys).select(F.lit(i).alias("iterations"), *keys, "id", "score")
             out = snap if out is None else out.unionByName(snap)
+    w.unpersist()
     return out
 
 
@@ -204,8 +213,8 @@ def pagerank_until(vertices: DataFrame, edges: DataFrame, stops: dict[str, int],
             finished = F.col(key).isin(*ending)
             done.append(save(rescale(ranks.where(finished), [key]), "scores"))
             ranks = ranks.where(~finished)
-            w = w.where(~finished)
             vertices = vertices.where(~finished)
+    w.unpersist()
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)
@@ -235,6 +244,7 @@ def converged_pagerank(vertices: DataFrame, edges: DataFrame, keys: list[str] =
         ranks = nxt
         if delta is None or delta <= tolerance:
             break
+    w.unpersist()
     return rescale(ranks, keys), rounds
 
 
@@ -263,4 +273,5 @@ def personalized_pagerank(vertices: DataFrame, edges: DataFrame, source_id: int,
         ranks = nxt
         if delta is None or delta <= tolerance:
             break
+    w.unpersist()
     return rescale(ranks, [], total="one")
