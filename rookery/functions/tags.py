@@ -65,13 +65,34 @@ def with_tags(df, text: str, keep: list[str], tags: list[tuple[str, str]] = TAG_
               extra: list[tuple[str, str]] = ()):
     """``keep`` columns plus one column per tag, parsed from ``text``.
 
-    The record is scanned twice (tag names, tag values) whatever the number
-    of tags.  The two arrays are built in their own projection: Spark keeps
-    an expensive expression used by several columns in a projection of its
-    own instead of evaluating it once per column.
+    Tags are read from the header block first (the text before the first
+    blank line), which is short next to the movetext.  Only a record whose
+    header lacks one of the wanted tags is scanned in full, and since the
+    header comes first, the first value of each tag is the same either way.
+    Each scan reads tag names and values as two arrays, built in their own
+    projection: Spark keeps an expensive expression used by several columns
+    in a projection of its own instead of evaluating it once per column.
     """
-    return (df.select(*keep, *tag_arrays(text))
-            .select(*keep, *tag_values(tags, extra)))
+    wanted = [t for t, _ in list(tags) + list(extra)]
+    header = F.split(F.col(text), r"\n\r?\n", 2)[0]
+    names_h = F.regexp_extract_all(header, F.lit(TAG_LINE), 1)
+    values_h = F.regexp_extract_all(header, F.lit(TAG_LINE), 2)
+    first = df.select(*keep, F.col(text).alias("_text"), names_h.alias("_names_h"),
+                      values_h.alias("_values_h"))
+    missing = F.lit(False)
+    for t in wanted:
+        missing = missing | ~F.array_contains(F.col("_names_h"), t)
+    full = first.select(
+        *keep, "_names_h", "_values_h",
+        F.when(missing, F.regexp_extract_all(F.col("_text"), F.lit(TAG_LINE), 1)).alias("_tag_names"),
+        F.when(missing, F.regexp_extract_all(F.col("_text"), F.lit(TAG_LINE), 2)).alias("_tag_values"))
+    cols = []
+    for tag, name in list(tags) + list(extra):
+        ph = F.array_position(F.col("_names_h"), tag).cast("int")
+        pf = F.array_position(F.col("_tag_names"), tag).cast("int")
+        cols.append(F.when(ph > 0, F.element_at(F.col("_values_h"), ph))
+                    .when(pf > 0, F.element_at(F.col("_tag_values"), pf)).alias(name))
+    return full.select(*keep, *cols)
 
 
 def event_class(event_tag: Column | str = "event_tag") -> Column:
