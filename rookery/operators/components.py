@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.functions.tags import ALL_GAMES, event_class, in_scope, scope_rule
+from rookery.functions.tags import ALL_GAMES, scope_rule
 from rookery.operators.pagerank import save
 
 MAX_ROUNDS = 10_000
