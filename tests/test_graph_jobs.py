@@ -267,3 +267,54 @@ def test_result_prediction_quality(spark, recs):
     auc = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
     assert auc >= 0.6
     assert not math.isnan(mse)
+
+
+def test_label_propagation(spark, recs):
+    vs = players(recs)
+    ids = {r["name"]: r["id"] for r in reports.player_id_table(spark, table_dir(FOLDER)).collect()}
+    weight = Counter()
+    for s, d in edges(recs):
+        if s != d:
+            weight[(ids[s], ids[d])] += 1
+            weight[(ids[d], ids[s])] += 1
+    label = {ids[v]: ids[v] for v in vs}
+    for _ in range(5):
+        votes = defaultdict(Counter)
+        for (s, d), w in weight.items():
+            votes[d][label[s]] += w
+        label = {v: (min(votes[v].items(), key=lambda kv: (-kv[1], kv[0]))[0] if votes[v] else label[v])
+                 for v in label}
+    got = {r["name"]: r for r in reports.player_communities(spark, table_dir(FOLDER)).collect()}
+    sizes = Counter(label.values())
+    assert {n: (r["community"], r["size"]) for n, r in got.items()} == \
+        {v: (label[ids[v]], sizes[label[ids[v]]]) for v in vs}
+
+
+def test_elo_replay(spark, recs):
+    games = brute.games_rows(recs)
+    periods = defaultdict(list)
+    for g in games:
+        date = g[9]
+        if len(date) == 10 and date[4] == "." and date[7] == "." and date.replace(".", "").isdigit():
+            if g[1] != g[2]:
+                periods[date[:7]].append(g)
+    rating, history = {}, {}
+    for p in sorted(periods):
+        change, played = Counter(), Counter()
+        for g in periods[p]:
+            w, b = g[1], g[2]
+            s = {"W": 1.0, "B": 0.0}.get(g[3], 0.5)
+            rw, rb = rating.get(w, 1500.0), rating.get(b, 1500.0)
+            e = 1.0 / (1.0 + 10 ** ((rb - rw) / 400.0))
+            change[w] += 32.0 * (s - e)
+            change[b] += 32.0 * (e - s)
+            played[w] += 1
+            played[b] += 1
+        for n in played:
+            rating[n] = rating.get(n, 1500.0) + change[n]
+            history[(n, p)] = (played[n], rating[n])
+    got = {(r["name"], r["period"].strftime("%Y.%m")): (r["games"], r["rating"])
+           for r in reports.elo_rating_replay(spark, table_dir(FOLDER)).collect()}
+    assert set(got) == set(history)
+    for k, (n, x) in history.items():
+        assert got[k][0] == n and got[k][1] == pytest.approx(x, rel=1e-9)
