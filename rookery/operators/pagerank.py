@@ -89,18 +89,42 @@ def materialize_graph(vertices: DataFrame, edges: DataFrame, keys: list[str] = (
     """Save the collapsed edges and the vertex set once, before the loop.
 
     Both are read in every round; saving them cuts the lineage back to the
-    archive scan, so a round's plan is only the join and the sum.
+    archive scan, so a round's plan is only the join and the sum.  The edges
+    are then kept hash-partitioned by ``(keys..., src, salt)``, so each round
+    reads them in place.  A source with more distinct targets than an average
+    partition holds (a hub account) has its edges spread over several salts
+    by a hash of the target; ``salted_ranks`` sends its rank to each salt.
+    Returns ``(edges, vertices, heavy)``; ``heavy`` lists the split sources,
+    at most one row per shuffle partition, so it is broadcast.
     """
     keys = list(keys)
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     saved = save(transition(edges, keys), "edges")
-    # Kept hash-partitioned by source like the ranks each round produces, so
-    # the per-round join reads the edges in place and only messages shuffle.
-    # A lost cached block is rebuilt from the saved table.
-    w = saved.repartition(parts, *keys, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    target = max(1, -(-saved.count() // parts))
+    degree = saved.groupBy(*keys, "src").agg(F.count("*").alias("deg"))
+    heavy = save(degree.where(F.col("deg") > target).select(
+        *keys, "src", F.ceil(F.col("deg") / target).cast("int").alias("salts")), "heavy")
+    salt = F.when(F.col("salts").isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64("dst"), F.col("salts").cast("long")).cast("int"))
+    w = (saved.join(F.broadcast(heavy), [*keys, "src"], "left")
+         .select(*keys, "src", "dst", "p", salt.alias("salt"))
+         .repartition(parts, *keys, "src", "salt")
+         .persist(StorageLevel.MEMORY_AND_DISK))
     v = save(vertices.select(*keys, "id"), "vertices")
-    return w, v
+    return w, v, heavy
+
+
+def salted_ranks(ranks: DataFrame, heavy: DataFrame | None, keys: list[str] = ()) -> DataFrame:
+    """``(keys..., src, salt, x)``: each rank once per salt of its source."""
+    keys = list(keys)
+    r = ranks.withColumnRenamed("id", "src")
+    if heavy is None:
+        return r.withColumn("salt", F.lit(0))
+    salts = F.when(F.col("salts").isNull(), F.array(F.lit(0))).otherwise(
+        F.sequence(F.lit(0), F.col("salts") - 1))
+    return (r.join(F.broadcast(heavy), [*keys, "src"], "left")
+            .select(*keys, "src", "x", F.explode(salts).alias("salt")))
 
 
 def initial_ranks(vertices: DataFrame, keys: list[str] = ()) -> DataFrame:
@@ -108,14 +132,22 @@ def initial_ranks(vertices: DataFrame, keys: list[str] = ()) -> DataFrame:
 
 
 def step(w: DataFrame, ranks: DataFrame, vertices: DataFrame, keys: list[str] = (),
-         reset: float = RESET, personal: DataFrame | None = None) -> DataFrame:
+         reset: float = RESET, personal: DataFrame | None = None,
+         heavy: DataFrame | None = None) -> DataFrame:
     """One round of the recurrence over all graph keys at once.
 
     ``personal`` (``keys..., id, e``) replaces the uniform reset by a reset
-    vector: ``r(v) = e(v) + (1 - reset) * incoming(v)``.
+    vector: ``r(v) = e(v) + (1 - reset) * incoming(v)``.  Edges with a
+    ``salt`` column (from ``materialize_graph``) take the split sources of
+    ``heavy``.
     """
     keys = list(keys)
-    msgs = (w.join(ranks.withColumnRenamed("id", "src"), [*keys, "src"])
+    if "salt" in w.columns:
+        sent = salted_ranks(ranks, heavy, keys)
+        on = [*keys, "src", "salt"]
+    else:
+        sent, on = ranks.withColumnRenamed("id", "src"), [*keys, "src"]
+    msgs = (w.join(sent, on)
             .select(*keys, F.col("dst").alias("id"), (F.col("x") * F.col("p")).alias("m")))
     if personal is None:
         zeros = vertices.select(*keys, "id", F.lit(0.0).alias("m"))
@@ -156,10 +188,10 @@ def pagerank(vertices: DataFrame, edges: DataFrame, iterations: int = 5,
     """
     iterations = check_iterations(iterations)
     keys = list(keys)
-    w, vertices = materialize_graph(vertices, edges, keys)
+    w, vertices, heavy = materialize_graph(vertices, edges, keys)
     ranks = initial_ranks(vertices, keys)
     for i in range(1, iterations + 1):
-        ranks = step(w, ranks, vertices, keys, reset)
+        ranks = step(w, ranks, vertices, keys, reset, heavy=heavy)
         if i % CUT_EVERY == 0 or i == iterations:
             ranks = save(ranks, "ranks")
     w.unpersist()
@@ -176,11 +208,11 @@ def pagerank_snapshots(vertices: DataFrame, edges: DataFrame, counts,
     """
     counts = sorted({check_iterations(k) for k in counts})
     keys = list(keys)
-    w, vertices = materialize_graph(vertices, edges, keys)
+    w, vertices, heavy = materialize_graph(vertices, edges, keys)
     ranks = initial_ranks(vertices, keys)
     out = None
     for i in range(1, counts[-1] + 1):
-        ranks = step(w, ranks, vertices, keys, reset)
+        ranks = step(w, ranks, vertices, keys, reset, heavy=heavy)
         if i in counts or i % CUT_EVERY == 0:
             ranks = save(ranks, "ranks")
         if i in counts:
@@ -201,11 +233,11 @@ def pagerank_until(vertices: DataFrame, edges: DataFrame, stops: dict[str, int],
     stops = {g: check_iterations(k) for g, k in stops.items()}
     if not stops:
         return vertices.sparkSession.createDataFrame([], f"{key} string, id bigint, score double")
-    w, vertices = materialize_graph(vertices, edges, [key])
+    w, vertices, heavy = materialize_graph(vertices, edges, [key])
     ranks = initial_ranks(vertices, [key])
     done = []
     for i in range(1, max(stops.values()) + 1):
-        ranks = step(w, ranks, vertices, [key], reset)
+        ranks = step(w, ranks, vertices, [key], reset, heavy=heavy)
         ending = [g for g, k in stops.items() if k == i]
         if ending or i % CUT_EVERY == 0:
             ranks = save(ranks, "ranks")
@@ -232,11 +264,11 @@ def converged_pagerank(vertices: DataFrame, edges: DataFrame, keys: list[str] =
     ``tolerance * 0.85 / 0.15`` relative.
     """
     keys = list(keys)
-    w, vertices = materialize_graph(vertices, edges, keys)
+    w, vertices, heavy = materialize_graph(vertices, edges, keys)
     ranks = checkpoint(initial_ranks(vertices, keys))
     rounds = 0
     while rounds < max_rounds:
-        nxt = checkpoint(step(w, ranks, vertices, keys, reset))
+        nxt = checkpoint(step(w, ranks, vertices, keys, reset, heavy=heavy))
         rounds += 1
         delta = (nxt.alias("n").join(ranks.alias("o"), [*keys, "id"])
                  .select(F.max(F.abs(F.col("n.x") - F.col("o.x")) / F.col("n.x")).alias("d"))
@@ -257,13 +289,13 @@ def personalized_pagerank(vertices: DataFrame, edges: DataFrame, source_id: int,
     edges u->v of p(u) / out(u)``, starting from all mass at the source.
     Vertices with zero score are left out.
     """
-    w, vertices = materialize_graph(vertices, edges)
+    w, vertices, heavy = materialize_graph(vertices, edges)
     personal = vertices.select("id", F.when(F.col("id") == F.lit(source_id), reset)
                                .otherwise(0.0).alias("e"))
     ranks = checkpoint(personal.where(F.col("e") > 0)
                        .select("id", (F.col("e") / reset).alias("x")))
     for _ in range(max_rounds):
-        nxt = checkpoint(step(w, ranks, vertices, [], reset, personal)
+        nxt = checkpoint(step(w, ranks, vertices, [], reset, personal, heavy)
                          .where(F.col("x") > 0))
         delta = (nxt.alias("n").join(ranks.alias("o"), "id", "full")
                  .select(F.max(F.abs(F.coalesce(F.col("n.x"), F.lit(0.0))
