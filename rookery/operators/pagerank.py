@@ -253,57 +253,69 @@ def pagerank_until(vertices: DataFrame, edges: DataFrame, stops: dict[str, int],
     return out
 
 
+def _max_change(new: DataFrame, old: DataFrame, keys: list[str]) -> float | None:
+    """Largest relative change of a rank between two saved rank tables."""
+    return (new.alias("n").join(old.alias("o"), [*keys, "id"], "full")
+            .select(F.max(F.abs(F.coalesce(F.col("n.x"), F.lit(0.0))
+                                - F.coalesce(F.col("o.x"), F.lit(0.0)))
+                          / F.greatest(F.col("n.x"), F.col("o.x"))).alias("d"))
+            .first()["d"])
+
+
 def converged_pagerank(vertices: DataFrame, edges: DataFrame, keys: list[str] = (),
-                       tolerance: float = 1e-12, max_rounds: int = 1000,
-                       reset: float = RESET) -> tuple[DataFrame, int]:
+                       tolerance: float = 1e-9, max_rounds: int = 2000,
+                       reset: float = RESET, check_every: int = CUT_EVERY) -> tuple[DataFrame, int]:
     """Iterate to the fixed point; returns ``(keys..., id, score)`` and rounds.
 
-    Each round is checkpointed and compared with the previous one; the loop
-    stops when no rank moved by more than ``tolerance`` relative.  The map is a
-    contraction by 0.85 per round, so the remaining error is below
+    Every ``check_every`` rounds the ranks are saved and compared with the
+    last saved ones; the loop stops when no rank moved by more than
+    ``tolerance`` relative over those rounds (so also in the last one).  The
+    map is a contraction by 0.85 per round, so the remaining error is below
     ``tolerance * 0.85 / 0.15`` relative.
     """
     keys = list(keys)
     w, vertices, heavy = materialize_graph(vertices, edges, keys)
-    ranks = checkpoint(initial_ranks(vertices, keys))
+    ranks = initial_ranks(vertices, keys)
+    last = save(ranks, "ranks")
     rounds = 0
     while rounds < max_rounds:
-        nxt = checkpoint(step(w, ranks, vertices, keys, reset, heavy=heavy))
+        ranks = step(w, ranks, vertices, keys, reset, heavy=heavy)
         rounds += 1
-        delta = (nxt.alias("n").join(ranks.alias("o"), [*keys, "id"])
-                 .select(F.max(F.abs(F.col("n.x") - F.col("o.x")) / F.col("n.x")).alias("d"))
-                 .first()["d"])
-        ranks = nxt
-        if delta is None or delta <= tolerance:
-            break
+        if rounds % check_every == 0:
+            ranks = save(ranks, "ranks")
+            delta = _max_change(ranks, last, keys)
+            last = ranks
+            if delta is None or delta <= tolerance:
+                break
+    ranks = save(ranks, "ranks")
     w.unpersist()
     return rescale(ranks, keys), rounds
 
 
 def personalized_pagerank(vertices: DataFrame, edges: DataFrame, source_id: int,
-                          tolerance: float = 1e-12, max_rounds: int = 1000,
-                          reset: float = RESET) -> DataFrame:
+                          tolerance: float = 1e-9, max_rounds: int = 2000,
+                          reset: float = RESET, check_every: int = CUT_EVERY) -> DataFrame:
     """Random walks restarting at one vertex: ``(id, score)``, scores sum to 1.
 
     Fixed point of ``p(v) = reset * [v is the source] + (1 - reset) * sum over
-    edges u->v of p(u) / out(u)``, starting from all mass at the source.
+    edges u->v of p(u) / out(u)``, starting from all mass at the source and
+    checked every ``check_every`` rounds as in ``converged_pagerank``.
     Vertices with zero score are left out.
     """
     w, vertices, heavy = materialize_graph(vertices, edges)
-    personal = vertices.select("id", F.when(F.col("id") == F.lit(source_id), reset)
-                               .otherwise(0.0).alias("e"))
-    ranks = checkpoint(personal.where(F.col("e") > 0)
-                       .select("id", (F.col("e") / reset).alias("x")))
-    for _ in range(max_rounds):
-        nxt = checkpoint(step(w, ranks, vertices, [], reset, personal, heavy)
-                         .where(F.col("x") > 0))
-        delta = (nxt.alias("n").join(ranks.alias("o"), "id", "full")
-                 .select(F.max(F.abs(F.coalesce(F.col("n.x"), F.lit(0.0))
-                                     - F.coalesce(F.col("o.x"), F.lit(0.0)))
-                               / F.greatest(F.col("n.x"), F.col("o.x"))).alias("d"))
-                 .first()["d"])
-        ranks = nxt
-        if delta is None or delta <= tolerance:
-            break
+    personal = save(vertices.select("id", F.when(F.col("id") == F.lit(source_id), reset)
+                                    .otherwise(0.0).alias("e")), "personal")
+    ranks = save(personal.where(F.col("e") > 0).select("id", (F.col("e") / reset).alias("x")),
+                 "ranks")
+    last = ranks
+    for i in range(1, max_rounds + 1):
+        ranks = step(w, ranks, vertices, [], reset, personal, heavy).where(F.col("x") > 0)
+        if i % check_every == 0:
+            ranks = save(ranks, "ranks")
+            delta = _max_change(ranks, last, [])
+            last = ranks
+            if delta is None or delta <= tolerance:
+                break
+    ranks = save(ranks, "ranks")
     w.unpersist()
     return rescale(ranks, [], total="one")
