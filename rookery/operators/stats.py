@@ -196,3 +196,16 @@ def heavy_players(games: DataFrame, share: float = 0.01) -> DataFrame:
     counted = player_slots(games).groupBy("name").agg(F.count("*").alias("games_estimate"))
     total = counted.agg(F.sum("games_estimate").alias("t")).first()["t"] or 0
     return counted.where(F.col("games_estimate") >= F.lit(total * share))
+
+
+def opening_by_rating_band(games: DataFrame, width: int = 200) -> DataFrame:
+    """White's results per ECO code and band of the players' mean rating.
+
+    Only games with both ratings usable count; ``band`` is the mean of the
+    two ratings rounded down to a multiple of ``width``.  Shows which
+    openings work at which level.
+    """
+    mean = (F.col("w_rating") + F.col("b_rating")) / 2
+    band = (F.floor(mean / width) * width).cast("bigint")
+    return (rated_games(games).groupBy("ECO", band.alias("band")).agg(*_outcome_counts())
+            .select("ECO", "band", "games", "white_wins", "black_wins", "draws", _white_score()))

@@ -405,3 +405,7 @@ def result_prediction(spark, folder, cutoff: str = "2020.10.01"):
 def elo_rating_replay(spark, folder, period: str = "month"):
     from rookery.operators.ratings import elo_replay
     return elo_replay(games(spark, folder), period)
+
+
+def opening_by_rating_band(spark, folder):
+    return st.opening_by_rating_band(games(spark, folder))
