@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.tags import ALL_GAMES, scope_rule
-from rookery.operators.pagerank import save
+from rookery.operators.pagerank import keep_partitioned, save
 
 MAX_ROUNDS = 10_000
 
@@ -43,7 +43,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     itself and its neighbours; the loop stops when no label changes (after at
     most the diameter of the graph plus one rounds).
     """
-    und = save(undirected(edges), "cc-edges")
+    und = keep_partitioned(save(undirected(edges), "cc-edges"), "src")
     labels = save(vertices.select("id", F.col("id").alias("component")), "cc-labels")
     for _ in range(MAX_ROUNDS):
         offers = (und.join(labels.withColumnRenamed("id", "src"), "src")
@@ -51,8 +51,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         new = save(offers.unionByName(labels).groupBy("id")
                    .agg(F.min("component").alias("component")), "cc-labels")
         if not _changed(new, labels, "component"):
-            return new
+            labels = new
+            break
         labels = new
+    und.unpersist()
     return labels
 
 

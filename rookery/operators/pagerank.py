@@ -52,16 +52,28 @@ def state_root(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def save(df: DataFrame, label: str = "state") -> DataFrame:
+def save(df: DataFrame, label: str = "state", partition_by: list[str] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table under the checkpoint folder and read it
     back: the plan runs once, the lineage is cut, and the reloaded table
-    carries size statistics for the planner."""
+    carries size statistics for the planner.  ``partition_by`` lays the table
+    out in folders, so filters on those columns read only what they need."""
     spark = df.sparkSession
     path = f"{state_root(spark)}/rookery-{uuid.uuid4().hex}-{label}"
-    df.write.parquet(path)
+    w = df.write
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
     return spark.read.parquet(path)
 
 
+def keep_partitioned(df: DataFrame, *cols: str) -> DataFrame:
+    """Cache ``df`` hash-partitioned on ``cols`` like the shuffle output of a
+    group-by on the same columns, so a loop joining it with such results
+    each round reads it in place.  Lost blocks are rebuilt from ``df``."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *cols).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` by saving it (see ``save``)."""
     return save(df)

@@ -43,7 +43,7 @@ def elo_replay(games: DataFrame, period: str = "month", k: float = K_FACTOR,
                      F.col("WightName").alias("w"), F.col("BlackName").alias("b"),
                      _white_score().alias("s"))
              .where(F.col("period").isNotNull() & (F.col("w") != F.col("b"))))
-    timed = save(timed, "elo-games")
+    timed = save(timed, "elo-games", partition_by=["period"])
     periods = [r["period"] for r in timed.select("period").distinct().orderBy("period").collect()]
     spark = games.sparkSession
     ratings = spark.createDataFrame([], "name string, rating double")
