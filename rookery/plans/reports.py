@@ -409,3 +409,13 @@ def elo_rating_replay(spark, folder, period: str = "month"):
 
 def opening_by_rating_band(spark, folder):
     return st.opening_by_rating_band(games(spark, folder))
+
+
+def records_table_load(spark, folder, out: str | None = None):
+    """The records table of ``loads.records_table_load``, written to ``out``
+    (by default a fresh folder under the session's checkpoint folder)."""
+    import uuid
+
+    from rookery.plans.loads import records_table_load as load
+    target = out or f"{pr.state_root(spark)}/records-{uuid.uuid4().hex}"
+    return load(spark, chunks(spark, folder), target)
