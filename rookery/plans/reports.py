@@ -92,8 +92,12 @@ def games_table(spark, folder):
     return games(spark, folder)
 
 
-def malformed_records_quarantine(spark, folder):
-    return g.quarantine(ordered_records(spark, folder), keep=["ordinal", "archive"])
+def malformed_records_quarantine(spark, folder, table: str = "gamesTable",
+                                 quarantine_table: str = "gamesTableQuarantine"):
+    """Write the games table and, beside it, the records it leaves out with
+    the first reason each fails; return the latter."""
+    from rookery.plans.loads import games_with_quarantine_load
+    return games_with_quarantine_load(ordered_records(spark, folder), table, quarantine_table)
 
 
 def decisive_games(spark, folder):
@@ -282,7 +286,9 @@ def ranking_rating_correlation(spark, folder):
     joined = rated.join(ranks, ["scope", "name"])
     return (joined.groupBy("scope").agg(
         F.count("*").alias("players"),
-        F.corr("outerPRgraph", "mean_rating").alias("correlation")))
+        F.when((F.count("*") >= 2) & (F.stddev_pop("outerPRgraph") > 0)
+               & (F.stddev_pop("mean_rating") > 0),
+               F.corr("outerPRgraph", "mean_rating")).alias("correlation")))
 
 
 # Reports over games rows and records.

@@ -98,11 +98,19 @@ def ranking_table_load(spark: SparkSession, files_folder: str, runs: DataFrame,
 
     When several accepted requests name the same table, the latest
     ``requested_at`` wins (later ties by run_id).  Each table is replaced.
+    Every request's check (accepted or the reason it is rejected) is written
+    beside the tables, as ``rankingRequestChecks`` or ``table_root/_request_checks``.
     With ``table_root`` every table is a Parquet folder ``table_root/<name>``,
     where names keep their case; otherwise tables go to the session catalog,
     which folds case, so names differing only in case are refused there.
     Returns ``table_name, name, innerPRgraph, outerPRgraph``.
     """
+    checks = validate(runs, archives).select(
+        "run_id", "accepted", "reason", "matched_archives", "table_name")
+    if table_root is None:
+        save_table(checks, "rankingRequestChecks")
+    else:
+        checks.write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/_request_checks")
     reqs = accepted_requests(runs, archives, "table")
     latest: dict[str, dict] = {}
     for r in sorted(reqs, key=lambda r: (r["requested_at"], r["run_id"])):

@@ -58,3 +58,13 @@ def test_head_fragment_tags_join_previous_record(spark):
                                "archive string, seq bigint, landed_at timestamp, body string")
     got = sorted((r["white"], r["eco"], r["black"]) for r in game_records(df).collect())
     assert got == [("x", "B20", None), ("y", None, "late")]
+
+
+def test_quarantine_and_games_tables_cover_every_record(spark):
+    from rookery.plans import reports
+    folder = table_dir("sf0.01")
+    q = reports.malformed_records_quarantine(spark, folder, "gamesCheck", "gamesCheckQuarantine")
+    records = game_records(read_chunks(spark, folder + "/pgn_chunks.parquet")).count()
+    assert q.count() + spark.table("gamesCheck").count() == records
+    assert q.where("reason IS NULL").count() == 0
+    assert "time-control" in spark.table("gamesCheck").columns
