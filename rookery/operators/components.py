@@ -102,7 +102,9 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame) -> Data
                          .join(left.withColumnRenamed("id", "dst"), "dst", "left_semi"), "scc-e")
         if left.limit(1).count() == 0:
             break
-        colour = _propagate_min(left, pairs, "colour")
+        cached = keep_partitioned(pairs, "src")
+        colour = _propagate_min(left, cached, "colour")
+        cached.unpersist()
         coloured = save(pairs.join(colour.withColumnRenamed("id", "src")
                                    .withColumnRenamed("colour", "cs"), "src")
                         .join(colour.withColumnRenamed("id", "dst")
@@ -142,7 +144,7 @@ def hops_from(vertices: DataFrame, edges: DataFrame, source_id: int) -> DataFram
     """``(id, hops)``: fewest edges on a path from the source, following edge
     direction; unreachable vertices are absent.  Breadth-first, one frontier
     per round."""
-    pairs = save(_simple_pairs(edges), "bfs-e")
+    pairs = keep_partitioned(save(_simple_pairs(edges), "bfs-e"), "src")
     seen = save(vertices.where(F.col("id") == F.lit(source_id))
                 .select("id", F.lit(0).alias("hops")), "bfs-seen")
     frontier = seen
@@ -154,6 +156,7 @@ def hops_from(vertices: DataFrame, edges: DataFrame, source_id: int) -> DataFram
         if frontier.limit(1).count() == 0:
             break
         seen = save(seen.unionByName(frontier), "bfs-seen")
+    pairs.unpersist()
     return seen
 
 
@@ -194,7 +197,8 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 5) ->
     """
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    weighted = save(both.groupBy("src", "dst").agg(F.count("*").alias("w")), "lpa-e")
+    weighted = keep_partitioned(save(both.groupBy("src", "dst").agg(F.count("*").alias("w")),
+                                     "lpa-e"), "src")
     labels = save(vertices.select("id", F.col("id").alias("community")), "lpa-l")
     for _ in range(rounds):
         votes = (weighted.join(labels.withColumnRenamed("id", "src"), "src")
@@ -204,6 +208,7 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 5) ->
         new = (labels.join(best, "id", "left")
                .select("id", F.coalesce(F.col("b.c"), F.col("community")).alias("community")))
         labels = save(new, "lpa-l")
+    weighted.unpersist()
     return labels
 
 
