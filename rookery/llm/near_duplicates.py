@@ -2,16 +2,20 @@
 
 1. Each text becomes the set of its hashed word shingles.  MinHash samples of
    the set give band keys, and the same samples folded into a parity bitmap
-   (an odd sketch) give a 512-bit summary.
+   (an odd sketch) estimate similarities.  A second bitmap folds the whole set:
+   two sets differ in at least as many shingles as these bitmaps do in bits.
 2. Texts with equal sets collapse into one representative, so thousands of
    copies cost no more than one.
 3. Representatives that share a band key are compared with the most central
    member of their bucket: the one that sits in the fullest buckets, which for
    a family of edited copies is the text they were edited from.
-4. Only members that this leaves outside the centre's group are compared with
-   the rest of their bucket, so a link that bypasses the centre is found too.
-5. The number of differing sketch bits drops pairs that are clearly below the
-   threshold; whole shingle sets confirm the others.
+4. Buckets that still hold several groups compare all members with one chosen
+   by hash, another in each bucket, so a family of edited copies meets dozens
+   of its members at a cost in proportion to its size.
+5. Members that are still outside their bucket's main group are compared with
+   the rest of the bucket, so a link that bypasses all of these is found too.
+6. The bitmaps drop pairs below the threshold; whole shingle sets confirm the
+   others.
 
 With the default chance of a miss, a pair exactly at the threshold goes
 unseen about once in a hundred thousand times.
@@ -20,7 +24,8 @@ unseen about once in a hundred thousand times.
 from __future__ import annotations
 
 import math
-from functools import partial
+from functools import partial, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +38,10 @@ from rookery.operators.pagerank import save
 SKETCH_BITS = 512
 BAND_ROWS = 7
 MISS = 1e-5
+TURNS = 1
+SET_BITS = 1024
+# 4 MB, whatever the corpus.  A fuller sieve lets more texts through, no fewer.
+SIEVE_BITS = 1 << 25
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -76,7 +85,7 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 
 
 def _sign(batches, words: int, bands: int):
-    """Set size, digest of the set, band keys and odd sketch of each text."""
+    """Set size, digest of the set, band keys and both bitmaps of each text."""
     samples = bands * BAND_ROWS
     rng = np.random.default_rng(20)
     factors = rng.integers(0, 2**32, samples, dtype=np.uint32) | np.uint32(1)
@@ -101,22 +110,32 @@ def _sign(batches, words: int, bands: int):
             each = _mix(lowest.astype(np.uint64) ^ seeds)
             keys.append(_mix(each.reshape(bands, BAND_ROWS).sum(axis=1, dtype=np.uint64)).view(np.int64))
             odd = np.bincount((each >> np.uint64(55)).astype(np.int64), minlength=SKETCH_BITS) & 1
-            sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+            whole = np.bincount((shingles % np.uint64(SET_BITS)).astype(np.int64), minlength=SET_BITS) & 1
+            sketches.append(np.packbits(np.concatenate([odd, whole]).astype(np.uint8)).view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
              pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
             ["doc_id", "n_shingles", "digest", "keys", "sketch"])
 
 
-def _sets(batches, words: int):
+def _sets(batches, words: int, sieve: np.ndarray):
     for batch in batches:
+        place = batch.column(0).to_numpy() % SIEVE_BITS
+        passes = pa.array((sieve[place // 64] >> (place % 64).astype(np.uint64) & np.uint64(1)).astype(bool))
+        batch = batch.filter(passes)
         sets = [shingle_set(t, words).view(np.int64) for t in batch.column(1).to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
 
-def _differing() -> F.Column:
-    return F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                       F.lit(0), lambda s, x: s + x)
+def _near(percent: int, samples: int) -> F.Column:
+    """Whether the bitmaps of ``a`` and ``b`` allow the pair to reach the threshold."""
+    def differing(first: int, bits: int) -> F.Column:
+        words = range(first // 64, (first + bits) // 64)
+        return reduce(add, (F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in words))
+
+    # 100 * shared >= percent * union, written for the shingles that only one set has.
+    allowed = (F.col("size_a") + F.col("size_b")) * (100 - percent) / (100 + percent)
+    return (differing(SKETCH_BITS, SET_BITS) <= allowed) & (differing(0, SKETCH_BITS) <= sketch_limit(percent, samples))
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -158,43 +177,50 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     named = signed.where("doc_id is not null and digest is not null")
     first = named.groupBy("digest").agg(F.min("doc_id").alias("id"))
     alone = named.join(first.select(F.col("id").alias("doc_id"), F.col("digest").alias("d")), "doc_id") \
-        .where("digest = d").select(F.col("doc_id").alias("id"), "keys", "sketch").dropDuplicates(["id"])
+        .where("digest = d").select(F.col("doc_id").alias("id"), "n_shingles", "keys", "sketch").dropDuplicates(["id"])
 
     rows = save(alone.select("id", F.explode("keys").alias("key")), "bands")
     full = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = save(rows.join(full, "key"), "buckets")
     central = shared.groupBy("id").agg(F.sum("n").alias("score"))
-    sketches = save(alone.select("id", "sketch").join(central, "id"), "sketches")
+    sketches = save(alone.select("id", F.col("n_shingles").alias("size"), "sketch").join(central, "id"), "sketches")
     centres = (shared.join(central, "id").groupBy("key")
                .agg(F.max(F.struct("score", "id"))["id"].alias("centre")))
     starred = save(shared.join(centres, "key"), "stars")
 
-    near = F.col("differing") <= sketch_limit(percent, bands * BAND_ROWS)
-    side = lambda x: sketches.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}"))
-    stars = (starred.where("id != centre")
-             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-             .join(side("a"), "a").join(side("b"), "b")
-             .withColumn("differing", _differing()).where(near).select("a", "b"))
-    stars = save(stars, "candidates")
-    links = _confirmed(docs, stars, words, percent)
-    groups = smallest_reachable(links)
+    near = _near(percent, bands * BAND_ROWS)
+    side = lambda x: sketches.select(F.col("id").alias(x), F.col("size").alias(f"size_{x}"), F.col("sketch").alias(f"sketch_{x}"))
 
-    # Members outside the group of their bucket's centre meet the whole bucket.
-    label = lambda x, y: groups.select(F.col("id").alias(x), F.col("component").alias(y))
-    member = (starred.where("n > 2").join(label("id", "own"), "id", "left").join(label("centre", "main"), "centre", "left")
-              .select("key", "id", F.coalesce("own", "id").alias("own"), F.coalesce("main", "centre").alias("main"))
-              .join(sketches.select("id", "sketch"), "id"))
-    member = save(member, "members")
-    left_out = member.where("own != main").select("key", F.col("id").alias("a"), F.col("own").alias("own_a"),
-                                                  F.col("sketch").alias("sketch_a"))
-    others = member.join(left_out.select("key").distinct(), "key", "left_semi") \
-        .select("key", F.col("id").alias("b"), F.col("own").alias("own_b"), F.col("sketch").alias("sketch_b"))
-    limit = sketch_limit(percent, bands * BAND_ROWS)
-    rest = (left_out.join(others, (left_out.key == others.key) & (F.col("own_a") != F.col("own_b"))
-                          & (_differing() <= limit))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(stars, ["a", "b"], "left_anti"))
-    rest = save(rest, "candidates")
+    def compared(members: DataFrame) -> DataFrame:
+        """Links between the members of buckets and their ``centre``."""
+        pairs = (members.where("id != centre")
+                 .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+                 .join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b"))
+        return _confirmed(docs, save(pairs, "candidates"), words, percent)
+
+    links = compared(starred)
+    groups = smallest_reachable(links)
+    larger = starred.where("n > 2").select("key", "id")
+    for turn in range(TURNS + 1):
+        member = larger.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("own"))
+        drawn = F.max_by(F.struct("id", "own"), F.xxhash64("key", "id", F.lit(turn)))
+        split = (member.groupBy("key").agg(F.min("own").alias("least"), F.max("own").alias("most"), drawn.alias("drawn"))
+                 .where("least != most").select("key", F.col("drawn.id").alias("centre"), F.col("drawn.own").alias("main")))
+        member = save(member.join(split, "key"), "split")
+        if turn == TURNS or member.isEmpty():
+            break
+        links = links.union(compared(member.where("own != main")))
+        groups = smallest_reachable(links)
+        larger = member.select("key", "id")
+
+    sizes = member.groupBy("key", "own").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("key").agg(F.max(F.struct("n", "own"))["own"].alias("main"))
+    member = save(member.drop("main").join(main, "key"), "members")
+    outside = member.where("own != main").select(F.col("key").alias("k"), F.col("id").alias("a"), F.col("own").alias("own_a"))
+    others = member.select("key", F.col("id").alias("b"), F.col("own").alias("own_b"))
+    rest = save(outside.join(side("a"), "a")
+                .join(others.join(side("b"), "b"), (F.col("k") == F.col("key")) & (F.col("own_a") != F.col("own_b")) & near)
+                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
     if not rest.isEmpty():
         groups = smallest_reachable(links.union(_confirmed(docs, rest, words, percent)))
 
@@ -205,11 +231,26 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def _sieve(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which the hash of every one of ``ids`` is set."""
+    place = F.pmod(F.col("id"), F.lit(SIEVE_BITS))
+    rows = ids.groupBy(F.shiftright(place, 6).cast("int").alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(id, {SIEVE_BITS}) % 64 as int))")).alias("bits")).toPandas()
+    sieve = np.zeros(SIEVE_BITS // 64, np.int64)
+    sieve[rows["word"].to_numpy()] = rows["bits"].to_numpy()
+    return sieve.view(np.uint64)
+
+
 def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The ``pairs (a, b)`` whose whole shingle sets reach the threshold."""
-    ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = save(docs.join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                .mapInArrow(partial(_sets, words=words), "id long, shingles array<long>"), "shingles")
+    """The ``pairs (a, b)`` whose whole shingle sets reach the threshold.
+
+    Only texts that a sieve of the pairs' ids lets through are cut into
+    shingles; the joins drop the few that pass by chance.  So whole texts are
+    never shuffled.
+    """
+    sieve = _sieve(pairs.select(F.col("a").alias("id")).union(pairs.select("b")))
+    sets = save(docs.where("doc_id is not null").mapInArrow(partial(_sets, words=words, sieve=sieve),
+                                                            "id long, shingles array<long>"), "shingles")
     side = lambda x: sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     return save(pairs.join(side("a"), "a").join(side("b"), "b")
