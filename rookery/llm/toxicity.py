@@ -105,7 +105,8 @@ def train(docs: DataFrame, labels: DataFrame, max_positive: int = 4000, max_unla
     prior = min(0.95, toxic / n)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     positive = known.where((F.col("toxic") == 1) & (draw < max_positive / toxic)).select("doc_id").distinct()
-    confirmed = docs.select("doc_id", "text").join(positive, "doc_id", "left_semi").select(F.lit(True), "text")
+    # About max_positive ids at most, so they go to the texts and not the texts to them.
+    confirmed = docs.select("doc_id", "text").join(F.broadcast(positive), "doc_id", "left_semi").select(F.lit(True), "text")
     others = docs.select("doc_id", "text").where(draw >= 1 - max_unlabelled / total).select(F.lit(False), "text")
     sample = save(confirmed.union(others).mapInArrow(_listed, "positive boolean, features array<binary>"), "toxic-sample")
     n_p, n_u = (max(1, sample.where(c).count()) for c in ("positive", "not positive"))
