@@ -64,19 +64,22 @@ def measures(docs: DataFrame) -> DataFrame:
         common = F.when(F.col("lang") == lang, F.array(*map(F.lit, listed))).otherwise(common)
     rows = (rows.withColumn("lines", lines).withColumn("listed", common)
             .withColumn("usual", F.filter(F.transform("words", F.lower), lambda w: F.array_contains("listed", w))))
+    # ``usual`` is read outside the lambda too: an expression that is read only once
+    # would be moved into it and computed again for every listed word.
     rows = rows.select(
-        "doc_id", "lang", n.cast("long").alias("n_words"), F.length(text).alias("characters"),
+        "doc_id", "lang", F.size("usual").alias("n_usual"), n.cast("long").alias("n_words"), F.length(text).alias("characters"),
         *(count(c).alias(f"c{i}") for i, c in enumerate(CLASSES)),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(repeated_words(F.col("windows"), twice), F.lit(0)).cast("long").alias("n_repeat_words"),
         F.transform("listed", lambda c: F.size(F.filter("usual", lambda w: w == c))).alias("usual"))
     classes = [F.col(f"c{i}") for i in range(len(CLASSES))]
     usual = [F.coalesce(F.get("usual", F.lit(i)), F.lit(0)) for i in range(12)]
+    others = F.col("n_words") - F.greatest("n_usual", F.lit(0))
     return rows.select(
         "doc_id", "lang", "n_words", (F.col("characters") - F.col("c3")).cast("long").alias("word_chars"),
         F.col("c5").cast("long").alias("n_symbols"), "n_dup_lines", "n_repeat_words",
         _share([*classes, F.col("characters") - sum(classes[1:], classes[0])]).alias("by_class"),
-        _share([*usual, F.col("n_words") - sum(usual[1:], usual[0])]).alias("by_word"))
+        _share([*usual, others]).alias("by_word"))
 
 
 def distance(p: Column, q: Column) -> Column:

@@ -8,7 +8,7 @@ site), so a hub with a million members costs a million links, not their square.
    shard of most of its hubs.
 2. A shard admits newcomers up to a quota, hub by hub in blocks.  Who isn't
    admitted stays and asks again next round.
-3. Shards are then made even to the row.  Documents that ended beside their hub
+3. Shards are then made even to the row.  Documents whose hub came together
    keep their shard as far as it has room; the others fill the free places in
    hub order, so a hub too large for one shard is cut into few long runs.
 """
@@ -33,7 +33,7 @@ def _most(keys: list[str], label: str, counted: DataFrame) -> DataFrame:
 
 
 def _propagate(links: DataFrame, shards: int, quota: int, rounds: int) -> DataFrame:
-    """``doc_id, shard`` of the documents that ended on the shard of their hubs."""
+    """``doc_id, shard`` of the documents whose hub came together on one shard."""
     seats = save(links.select("doc_id").distinct()
                  .select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard")), "seats")
     for left in reversed(range(rounds)):
@@ -50,11 +50,13 @@ def _propagate(links: DataFrame, shards: int, quota: int, rounds: int) -> DataFr
         admitted = (entering.withColumn("so_far", so_far).join(F.broadcast(load), "wish", "left")
                     .where(F.col("so_far") + F.coalesce("load", F.lit(0)) <= quota).select("wish", "block", F.lit(True).alias("in")))
         seats = save(state.join(F.broadcast(admitted), ["wish", "block"], "left")
-                     .select("doc_id", F.when(F.col("in"), F.col("wish")).otherwise(F.col("shard")).alias("shard"), "wish"), "seats")
+                     .select("doc_id", F.when(F.col("in"), F.col("wish")).otherwise(F.col("shard")).alias("shard"), "wish", "hub"), "seats")
         if not left or seats.where("wish != shard").isEmpty():
             break
         seats = seats.select("doc_id", "shard")
-    return seats.where("wish = shard").select("doc_id", "shard")
+    # A hub that found no room as a whole gives up its places and is dealt out in one run.
+    whole = seats.groupBy("hub").agg(F.bool_and(F.col("wish") == F.col("shard")).alias("whole")).where("whole")
+    return seats.join(whole, "hub").select("doc_id", "shard")
 
 
 def balanced_shards(docs: DataFrame, hubs: list[str], shards: int, rounds: int = 4, slack: float = 1.25) -> DataFrame:
