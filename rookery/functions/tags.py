@@ -38,7 +38,8 @@ ALL_GAMES = "ALL_GAMES"
 # One tag line: a name, a space, a quoted value (first to last quote on the
 # line, escapes kept), the closing bracket, optional blanks or tabs and an
 # optional CR.  (?d) makes only LF a line end, (?m) anchors at every line.
-TAG_LINE = r'(?md)^\[([A-Za-z0-9_]+) "(.*)"\][ \t]*\r?$'
+# A byte order mark may stand before the first one.
+TAG_LINE = r'(?md)^\uFEFF?\[([A-Za-z0-9_]+) "(.*)"\][ \t]*\r?$'
 
 
 def tag_arrays(text: Column | str) -> list[Column]:
@@ -72,6 +73,8 @@ def with_tags(df, text: str, keep: list[str], tags: list[tuple[str, str]] = TAG_
     Each scan reads tag names and values as two arrays, built in their own
     projection: Spark keeps an expensive expression used by several columns
     in a projection of its own instead of evaluating it once per column.
+    The tag columns leave through a one-row ``inline``, which filters on them
+    are not pushed below: they test the parsed values and parse nothing again.
     """
     wanted = [t for t, _ in list(tags) + list(extra)]
     header = F.split(F.col(text), r"\n\r?\n", 2)[0]
@@ -92,7 +95,7 @@ def with_tags(df, text: str, keep: list[str], tags: list[tuple[str, str]] = TAG_
         pf = F.array_position(F.col("_tag_names"), tag).cast("int")
         cols.append(F.when(ph > 0, F.element_at(F.col("_values_h"), ph))
                     .when(pf > 0, F.element_at(F.col("_tag_values"), pf)).alias(name))
-    return full.select(*keep, *cols)
+    return full.select(*keep, F.inline(F.array(F.struct(*cols))))
 
 
 def event_class(event_tag: Column | str = "event_tag") -> Column:

@@ -4,18 +4,19 @@ Every loop saves its state each round (see ``pagerank.save``), so plans stay
 small and a lost executor only recomputes the current round.  Vertices are
 ``(id)`` tables and edges ``(src, dst)`` tables; results join names back.
 Aggregations over neighbours combine map-side, so a hub with millions of
-opponents does not gather them in one task.
+opponents does not gather them in one task, and its edges are spread over
+several partitions.  Searches run until nothing changes.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.tags import ALL_GAMES, scope_rule
-from rookery.operators.pagerank import keep_partitioned, save
-
-MAX_ROUNDS = 10_000
+from rookery.operators.pagerank import salted, save, spread_hubs
 
 
 def _simple_pairs(edges: DataFrame) -> DataFrame:
@@ -43,10 +44,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     itself and its neighbours; the loop stops when no label changes (after at
     most the diameter of the graph plus one rounds).
     """
-    und = keep_partitioned(save(undirected(edges), "cc-edges"), "src")
+    und, heavy = spread_hubs(save(undirected(edges), "cc-edges"))
     labels = save(vertices.select("id", F.col("id").alias("component")), "cc-labels")
-    for _ in range(MAX_ROUNDS):
-        offers = (und.join(labels.withColumnRenamed("id", "src"), "src")
+    while True:
+        offers = (und.join(salted(labels, heavy), ["src", "salt"])
                   .select(F.col("dst").alias("id"), "component"))
         new = save(offers.unionByName(labels).groupBy("id")
                    .agg(F.min("component").alias("component")), "cc-labels")
@@ -58,19 +59,19 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _propagate_min(vertices: DataFrame, pairs: DataFrame, label: str) -> DataFrame:
+def _propagate_min(vertices: DataFrame, pairs: DataFrame, heavy: DataFrame, label: str) -> DataFrame:
     """``(id, label)``: the smallest id among vertices that reach each vertex
-    along ``pairs`` (the vertex itself included)."""
+    along ``pairs`` (the vertex itself included); ``pairs`` and ``heavy`` come
+    from ``spread_hubs``."""
     labels = save(vertices.select("id", F.col("id").alias(label)), "scc-fwd")
-    for _ in range(MAX_ROUNDS):
-        offers = (pairs.join(labels.withColumnRenamed("id", "src"), "src")
+    while True:
+        offers = (pairs.join(salted(labels, heavy), ["src", "salt"])
                   .select(F.col("dst").alias("id"), label))
         new = save(offers.unionByName(labels).groupBy("id").agg(F.min(label).alias(label)),
                    "scc-fwd")
         if not _changed(new, labels, label):
             return new
         labels = new
-    return labels
 
 
 def strongly_connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame) -> Data
     left = save(vertices.select("id"), "scc-v")
     pairs = save(_simple_pairs(edges), "scc-e")
     found = []
-    for _ in range(MAX_ROUNDS):
+    while True:
         # Trim vertices without an in-edge or an out-edge among those left.
         while True:
             has_out = pairs.select(F.col("src").alias("id")).distinct()
@@ -102,8 +103,8 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame) -> Data
                          .join(left.withColumnRenamed("id", "dst"), "dst", "left_semi"), "scc-e")
         if left.limit(1).count() == 0:
             break
-        cached = keep_partitioned(pairs, "src")
-        colour = _propagate_min(left, cached, "colour")
+        cached, heavy = spread_hubs(pairs)
+        colour = _propagate_min(left, cached, heavy, "colour")
         cached.unpersist()
         coloured = save(pairs.join(colour.withColumnRenamed("id", "src")
                                    .withColumnRenamed("colour", "cs"), "src")
@@ -111,10 +112,11 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame) -> Data
                               .withColumnRenamed("colour", "cd"), "dst")
                         .where(F.col("cs") == F.col("cd"))
                         .select("src", "dst", F.col("cs").alias("colour")), "scc-col")
+        coloured, heavy = spread_hubs(coloured, end="dst")
         reach = save(colour.where(F.col("id") == F.col("colour"))
                      .select("id", F.col("colour").alias("component")), "scc-back")
-        for _ in range(MAX_ROUNDS):
-            offers = (coloured.join(reach.withColumnRenamed("id", "dst"), "dst")
+        while True:
+            offers = (coloured.join(salted(reach, heavy, end="dst"), ["dst", "salt"])
                       .where(F.col("colour") == F.col("component"))
                       .select(F.col("src").alias("id"), "component"))
             new = save(offers.unionByName(reach).dropDuplicates(["id"]), "scc-back")
@@ -122,6 +124,7 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame) -> Data
                 reach = new
                 break
             reach = new
+        coloured.unpersist()
         found.append(reach)
         left = save(left.join(reach, "id", "left_anti"), "scc-v")
         pairs = save(pairs.join(left.withColumnRenamed("id", "src"), "src", "left_semi")
@@ -144,12 +147,12 @@ def hops_from(vertices: DataFrame, edges: DataFrame, source_id: int) -> DataFram
     """``(id, hops)``: fewest edges on a path from the source, following edge
     direction; unreachable vertices are absent.  Breadth-first, one frontier
     per round."""
-    pairs = keep_partitioned(save(_simple_pairs(edges), "bfs-e"), "src")
+    pairs, heavy = spread_hubs(save(_simple_pairs(edges), "bfs-e"))
     seen = save(vertices.where(F.col("id") == F.lit(source_id))
                 .select("id", F.lit(0).alias("hops")), "bfs-seen")
     frontier = seen
-    for level in range(1, MAX_ROUNDS):
-        nxt = (pairs.join(frontier.withColumnRenamed("id", "src"), "src")
+    for level in count(1):
+        nxt = (pairs.join(salted(frontier, heavy), ["src", "salt"])
                .select(F.col("dst").alias("id")).distinct()
                .join(seen, "id", "left_anti"))
         frontier = save(nxt.select("id", F.lit(level).alias("hops")), "bfs-front")
@@ -193,15 +196,17 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 5) ->
     Each vertex starts with its own id and, each round, takes the label most
     common among its opponents in decisive games (weighted by the number of
     games, either direction; ties to the smallest label).  Vertices without
-    opponents keep their own label.
+    opponents keep their own label.  The result is defined as the labels after
+    ``rounds`` rounds: synchronous labels may swing between two states for
+    ever, so there need be no fixed point to wait for.
     """
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    weighted = keep_partitioned(save(both.groupBy("src", "dst").agg(F.count("*").alias("w")),
-                                     "lpa-e"), "src")
+    weighted, heavy = spread_hubs(
+        save(both.groupBy("src", "dst").agg(F.count("*").alias("w")), "lpa-e"))
     labels = save(vertices.select("id", F.col("id").alias("community")), "lpa-l")
     for _ in range(rounds):
-        votes = (weighted.join(labels.withColumnRenamed("id", "src"), "src")
+        votes = (weighted.join(salted(labels, heavy), ["src", "salt"])
                  .groupBy(F.col("dst").alias("id"), "community").agg(F.sum("w").alias("votes")))
         best = votes.groupBy("id").agg(
             F.min(F.struct((-F.col("votes")).alias("k"), F.col("community").alias("c"))).alias("b"))

@@ -24,6 +24,7 @@ recomputes from the last saved round.  Saved tables go to the folder named by
 from __future__ import annotations
 
 import uuid
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -66,12 +67,40 @@ def save(df: DataFrame, label: str = "state", partition_by: list[str] = ()) -> D
     return spark.read.parquet(path)
 
 
-def keep_partitioned(df: DataFrame, *cols: str) -> DataFrame:
-    """Cache ``df`` hash-partitioned on ``cols`` like the shuffle output of a
-    group-by on the same columns, so a loop joining it with such results
-    each round reads it in place.  Lost blocks are rebuilt from ``df``."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(parts, *cols).persist(StorageLevel.MEMORY_AND_DISK)
+def spread_hubs(edges: DataFrame, keys: list[str] = (), end: str = "src"):
+    """Keep saved ``edges`` in memory for a loop that joins them on ``end``.
+
+    They are hash-partitioned by ``(keys..., end, salt)``, so each round reads
+    them in place.  A vertex with more edges than an average partition holds (a
+    hub account) has them spread over several salts by a hash of the other end;
+    ``salted`` sends the vertex's value to each salt.  Returns ``(edges,
+    heavy)``; ``heavy`` lists the split vertices, at most one row per shuffle
+    partition, so it is broadcast.  Lost blocks are rebuilt from the saved table.
+    """
+    keys = list(keys)
+    other = "dst" if end == "src" else "src"
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    target = max(1, -(-edges.count() // parts))
+    degree = edges.groupBy(*keys, end).agg(F.count("*").alias("deg"))
+    heavy = save(degree.where(F.col("deg") > target).select(
+        *keys, end, F.ceil(F.col("deg") / target).cast("int").alias("salts")), "heavy")
+    salt = F.when(F.col("salts").isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64(other), F.col("salts").cast("long")).cast("int"))
+    spread = (edges.join(F.broadcast(heavy), [*keys, end], "left")
+              .select(*edges.columns, salt.alias("salt"))
+              .repartition(parts, *keys, end, "salt")
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    return spread, heavy
+
+
+def salted(values: DataFrame, heavy: DataFrame, keys: list[str] = (), end: str = "src") -> DataFrame:
+    """``values`` (``keys..., id, ...``) with ``id`` named ``end`` and each row
+    once per ``salt`` of its vertex."""
+    salts = F.when(F.col("salts").isNull(), F.array(F.lit(0))).otherwise(
+        F.sequence(F.lit(0), F.col("salts") - 1))
+    named = values.withColumnRenamed("id", end)
+    return (named.join(F.broadcast(heavy), [*keys, end], "left")
+            .select(*named.columns, F.explode(salts).alias("salt")))
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -101,42 +130,12 @@ def materialize_graph(vertices: DataFrame, edges: DataFrame, keys: list[str] = (
     """Save the collapsed edges and the vertex set once, before the loop.
 
     Both are read in every round; saving them cuts the lineage back to the
-    archive scan, so a round's plan is only the join and the sum.  The edges
-    are then kept hash-partitioned by ``(keys..., src, salt)``, so each round
-    reads them in place.  A source with more distinct targets than an average
-    partition holds (a hub account) has its edges spread over several salts
-    by a hash of the target; ``salted_ranks`` sends its rank to each salt.
-    Returns ``(edges, vertices, heavy)``; ``heavy`` lists the split sources,
-    at most one row per shuffle partition, so it is broadcast.
+    archive scan, so a round's plan is only the join and the sum.  Returns
+    ``(edges, vertices, heavy)``, edges and ``heavy`` as from ``spread_hubs``.
     """
     keys = list(keys)
-    spark = edges.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    saved = save(transition(edges, keys), "edges")
-    target = max(1, -(-saved.count() // parts))
-    degree = saved.groupBy(*keys, "src").agg(F.count("*").alias("deg"))
-    heavy = save(degree.where(F.col("deg") > target).select(
-        *keys, "src", F.ceil(F.col("deg") / target).cast("int").alias("salts")), "heavy")
-    salt = F.when(F.col("salts").isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64("dst"), F.col("salts").cast("long")).cast("int"))
-    w = (saved.join(F.broadcast(heavy), [*keys, "src"], "left")
-         .select(*keys, "src", "dst", "p", salt.alias("salt"))
-         .repartition(parts, *keys, "src", "salt")
-         .persist(StorageLevel.MEMORY_AND_DISK))
-    v = save(vertices.select(*keys, "id"), "vertices")
-    return w, v, heavy
-
-
-def salted_ranks(ranks: DataFrame, heavy: DataFrame | None, keys: list[str] = ()) -> DataFrame:
-    """``(keys..., src, salt, x)``: each rank once per salt of its source."""
-    keys = list(keys)
-    r = ranks.withColumnRenamed("id", "src")
-    if heavy is None:
-        return r.withColumn("salt", F.lit(0))
-    salts = F.when(F.col("salts").isNull(), F.array(F.lit(0))).otherwise(
-        F.sequence(F.lit(0), F.col("salts") - 1))
-    return (r.join(F.broadcast(heavy), [*keys, "src"], "left")
-            .select(*keys, "src", "x", F.explode(salts).alias("salt")))
+    w, heavy = spread_hubs(save(transition(edges, keys), "edges"), keys)
+    return w, save(vertices.select(*keys, "id"), "vertices"), heavy
 
 
 def initial_ranks(vertices: DataFrame, keys: list[str] = ()) -> DataFrame:
@@ -145,21 +144,15 @@ def initial_ranks(vertices: DataFrame, keys: list[str] = ()) -> DataFrame:
 
 def step(w: DataFrame, ranks: DataFrame, vertices: DataFrame, keys: list[str] = (),
          reset: float = RESET, personal: DataFrame | None = None,
-         heavy: DataFrame | None = None) -> DataFrame:
+         *, heavy: DataFrame) -> DataFrame:
     """One round of the recurrence over all graph keys at once.
 
-    ``personal`` (``keys..., id, e``) replaces the uniform reset by a reset
-    vector: ``r(v) = e(v) + (1 - reset) * incoming(v)``.  Edges with a
-    ``salt`` column (from ``materialize_graph``) take the split sources of
-    ``heavy``.
+    ``w`` and ``heavy`` come from ``spread_hubs``.  ``personal`` (``keys...,
+    id, e``) replaces the uniform reset by a reset vector:
+    ``r(v) = e(v) + (1 - reset) * incoming(v)``.
     """
     keys = list(keys)
-    if "salt" in w.columns:
-        sent = salted_ranks(ranks, heavy, keys)
-        on = [*keys, "src", "salt"]
-    else:
-        sent, on = ranks.withColumnRenamed("id", "src"), [*keys, "src"]
-    msgs = (w.join(sent, on)
+    msgs = (w.join(salted(ranks, heavy, keys), [*keys, "src", "salt"])
             .select(*keys, F.col("dst").alias("id"), (F.col("x") * F.col("p")).alias("m")))
     if personal is None:
         zeros = vertices.select(*keys, "id", F.lit(0.0).alias("m"))
@@ -265,6 +258,11 @@ def pagerank_until(vertices: DataFrame, edges: DataFrame, stops: dict[str, int],
     return out
 
 
+def _check_limit(rounds: int, max_rounds: int | None, what: str) -> None:
+    if max_rounds is not None and rounds >= max_rounds:
+        raise RuntimeError(f"{what} has not converged after {rounds} rounds")
+
+
 def _max_change(new: DataFrame, old: DataFrame, keys: list[str]) -> float | None:
     """Largest relative change of a rank between two saved rank tables."""
     return (new.alias("n").join(old.alias("o"), [*keys, "id"], "full")
@@ -275,7 +273,7 @@ def _max_change(new: DataFrame, old: DataFrame, keys: list[str]) -> float | None
 
 
 def converged_pagerank(vertices: DataFrame, edges: DataFrame, keys: list[str] = (),
-                       tolerance: float = 1e-9, max_rounds: int = 2000,
+                       tolerance: float = 1e-9, max_rounds: int | None = None,
                        reset: float = RESET, check_every: int = CUT_EVERY) -> tuple[DataFrame, int]:
     """Iterate to the fixed point; returns ``(keys..., id, score)`` and rounds.
 
@@ -283,14 +281,16 @@ def converged_pagerank(vertices: DataFrame, edges: DataFrame, keys: list[str] =
     last saved ones; the loop stops when no rank moved by more than
     ``tolerance`` relative over those rounds (so also in the last one).  The
     map is a contraction by 0.85 per round, so the remaining error is below
-    ``tolerance * 0.85 / 0.15`` relative.
+    ``tolerance * 0.85 / 0.15`` relative.  With ``max_rounds`` set, a loop that
+    needs more rounds raises an error.
     """
     keys = list(keys)
     w, vertices, heavy = materialize_graph(vertices, edges, keys)
     ranks = initial_ranks(vertices, keys)
     last = save(ranks, "ranks")
     rounds = 0
-    while rounds < max_rounds:
+    while True:
+        _check_limit(rounds, max_rounds, "PageRank")
         ranks = step(w, ranks, vertices, keys, reset, heavy=heavy)
         rounds += 1
         if rounds % check_every == 0:
@@ -299,13 +299,12 @@ def converged_pagerank(vertices: DataFrame, edges: DataFrame, keys: list[str] =
             last = ranks
             if delta is None or delta <= tolerance:
                 break
-    ranks = save(ranks, "ranks")
     w.unpersist()
     return rescale(ranks, keys), rounds
 
 
 def personalized_pagerank(vertices: DataFrame, edges: DataFrame, source_id: int,
-                          tolerance: float = 1e-9, max_rounds: int = 2000,
+                          tolerance: float = 1e-9, max_rounds: int | None = None,
                           reset: float = RESET, check_every: int = CUT_EVERY) -> DataFrame:
     """Random walks restarting at one vertex: ``(id, score)``, scores sum to 1.
 
@@ -320,14 +319,14 @@ def personalized_pagerank(vertices: DataFrame, edges: DataFrame, source_id: int,
     ranks = save(personal.where(F.col("e") > 0).select("id", (F.col("e") / reset).alias("x")),
                  "ranks")
     last = ranks
-    for i in range(1, max_rounds + 1):
-        ranks = step(w, ranks, vertices, [], reset, personal, heavy).where(F.col("x") > 0)
+    for i in count(1):
+        _check_limit(i - 1, max_rounds, "personalised PageRank")
+        ranks = step(w, ranks, vertices, [], reset, personal, heavy=heavy).where(F.col("x") > 0)
         if i % check_every == 0:
             ranks = save(ranks, "ranks")
             delta = _max_change(ranks, last, [])
             last = ranks
             if delta is None or delta <= tolerance:
                 break
-    ranks = save(ranks, "ranks")
     w.unpersist()
     return rescale(ranks, [], total="one")

@@ -134,15 +134,15 @@ def games_dedup(records_with_ordinal: DataFrame) -> DataFrame:
 def win_streaks(records_with_ordinal: DataFrame) -> DataFrame:
     """Each player's longest run of consecutive wins in time order.
 
-    Ties in time are broken by ordinal.  To keep a busy player from landing in
+    Ties in time are broken by ordinal; a game that names only one player
+    counts for that player.  To keep a busy player from landing in
     one task, games are first summarised per player and UTC hour with a
     window over that small group (games in the hour, wins before the first
     non-win, wins after the last one, longest run inside); the hour summaries
     are then folded in time order per player with an associative merge.
     """
     r = records_with_ordinal.withColumn("ts", played_at(records_with_ordinal)).where(
-        F.col("ts").isNotNull() & F.col("white").isNotNull() & F.col("black").isNotNull()
-        & (F.col("white") != F.col("black")))
+        F.col("ts").isNotNull() & ~F.col("white").eqNullSafe(F.col("black")))
     slots = (_colour_slots(r.withColumn("winner", winner_code("result")), "ts", "ordinal", "winner")
              .withColumn("won", F.coalesce(
                  F.col("winner") == F.when(F.col("as_white"), "W").otherwise("B"), F.lit(False)))
@@ -189,9 +189,9 @@ def archive_inventory(chunks: DataFrame, archives: DataFrame, records: DataFrame
     raw = chunks.groupBy("archive").agg(
         F.count("*").alias("chunk_rows"),
         F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed"))
-    distinct = (chunks.dropDuplicates(["archive", "seq"]).groupBy("archive")
-                .agg(F.count("*").alias("chunks"),
-                     F.sum(F.octet_length("body")).alias("text_bytes")))
+    distinct = (chunks.select("archive", "seq", F.octet_length("body").alias("size"))
+                .dropDuplicates(["archive", "seq"]).groupBy("archive")
+                .agg(F.count("*").alias("chunks"), F.sum("size").alias("text_bytes")))
     recs = (classify(records).groupBy("archive")
             .agg(F.count("*").alias("records"),
                  F.sum(in_games_table().cast("long")).alias("games_rows")))
@@ -216,9 +216,9 @@ def late_chunks(chunks: DataFrame, archives: DataFrame) -> DataFrame:
     The catalogue is one row per archive, so it is broadcast.
     """
     pub = archives.where(F.col("published_at").isNotNull()).select("archive", "published_at")
-    d = chunks.dropDuplicates(["archive", "seq"])
+    starts = F.size(F.filter(F.split("body", RECORD_SPLIT), lambda p: p.rlike(RECORD_START)))
+    d = (chunks.select("archive", "seq", "landed_at", starts.cast("bigint").alias("games"))
+         .dropDuplicates(["archive", "seq"]))
     late = d.join(F.broadcast(pub), "archive").where(F.col("landed_at") > F.col("published_at"))
     delay = (F.unix_micros("landed_at") - F.unix_micros("published_at")) / 3.6e9
-    starts = F.size(F.filter(F.split("body", RECORD_SPLIT), lambda p: p.rlike(RECORD_START)))
-    return late.select("archive", "seq", "landed_at", delay.alias("delay_hours"),
-                       starts.cast("bigint").alias("games"))
+    return late.select("archive", "seq", "landed_at", delay.alias("delay_hours"), "games")

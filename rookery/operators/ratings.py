@@ -1,11 +1,16 @@
 """Rating models: Elo replayed by rating periods, and result prediction.
 
 Elo is replayed period by period (a month by default).  Within a period every
-game uses both players' ratings from the start of the period, and a player's
-change is the sum over its games of ``k * (score - expected)``; this is the
-rating-period form used by Elo-type systems on large pools, and it makes each
-period one join and one map-side-combined sum instead of a sequential scan
-over all games.
+game uses both players' ratings from the start of the period, so a period is
+one join and one map-side-combined sum instead of a sequential scan over all
+games.  A player with ``n`` games changes by
+
+    k * sum(score - expected) / (1 + n * k * ln(10) / 800)
+
+For a few games this is close to Elo's own sum.  With many it settles at the
+rating that explains the period's results, so it never grows without bound: the
+denominator bounds the curvature of the results' likelihood, which makes this
+one safe step towards its maximum for all players at once.
 
 Result prediction fits a linear model (Spark MLlib) of White's score on what
 is known before the game: the Elo-expected score from the two ratings, the
@@ -14,6 +19,8 @@ rating gap, whether both ratings are known, and the speed class.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +55,7 @@ def elo_replay(games: DataFrame, period: str = "month", k: float = K_FACTOR,
     spark = games.sparkSession
     ratings = spark.createDataFrame([], "name string, rating double")
     history = []
+    damping = k * math.log(10.0) / 800.0
     for p in periods:
         g = timed.where(F.col("period") == F.lit(p))
         rw = ratings.select(F.col("name").alias("w"), F.col("rating").alias("rw"))
@@ -61,7 +69,8 @@ def elo_replay(games: DataFrame, period: str = "month", k: float = K_FACTOR,
             F.struct(F.col("b").alias("name"), (k * (e - F.col("s"))).alias("d")))).alias("x"))
         change = deltas.groupBy("x.name").agg(F.sum("x.d").alias("d"), F.count("*").alias("n"))
         updated = (ratings.join(change, "name", "full")
-                   .select("name", (F.coalesce("rating", F.lit(start)) + F.coalesce("d", F.lit(0.0)))
+                   .select("name", (F.coalesce("rating", F.lit(start))
+                                    + F.coalesce(F.col("d") / (1.0 + F.col("n") * damping), F.lit(0.0)))
                            .alias("rating"), F.coalesce("n", F.lit(0)).alias("n")))
         updated = save(updated, "elo-ratings")
         history.append(updated.where(F.col("n") > 0).select(

@@ -32,7 +32,7 @@ def glob_to_regex(glob: F.Column) -> F.Column:
     everything else literal."""
     escaped = F.regexp_replace(glob, r"([^A-Za-z0-9*?])", r"\\$1")
     pattern = F.regexp_replace(F.regexp_replace(escaped, r"\*", ".*"), r"\?", ".")
-    return F.concat(F.lit("^"), pattern, F.lit("$"))
+    return F.concat(F.lit("^"), pattern, F.lit(r"\z"))
 
 
 def published_names(archives: DataFrame) -> list[str]:
@@ -55,7 +55,7 @@ def validate(runs: DataFrame, archives: DataFrame) -> DataFrame:
     rx = glob_to_regex(F.col("source"))
     matched = F.size(F.filter(catalogue, lambda n: F.regexp_like(n, rx)))
     reason = (F.when(F.col("iterations").isNull() | (F.col("iterations") < 1), "iterations")
-              .when(F.col("scope").isNull() | ~F.col("scope").rlike("^[A-Za-z0-9_]*$"), "scope")
+              .when(F.col("scope").isNull() | ~F.col("scope").rlike(r"^[A-Za-z0-9_]*\z"), "scope")
               .when(matched == 0, "source"))
     checked = runs.select("run_id", "requested_at", "iterations", "scope", "source", "sink",
                           reason.alias("reason"), matched.cast("int").alias("matched_archives"))
@@ -123,7 +123,7 @@ def ranking_table_load(spark: SparkSession, files_folder: str, runs: DataFrame,
             raise ValueError(f"table names differ only in case: {clash}; pass table_root")
     ranked = rank_accepted(spark, files_folder, chosen)
     if chosen:
-        ranked = save(ranked, "request-scores")
+        ranked = save(ranked, "request-scores", partition_by=["key"])
     written = []
     for r in chosen:
         name = check_table_name(r["table_name"])
@@ -151,10 +151,10 @@ def ranking_csv_export(spark: SparkSession, files_folder: str, runs: DataFrame,
                        archives: DataFrame, out_folder: str) -> DataFrame:
     """Write each accepted CSV request into ``out_folder/<run_id>`` and read
     them back: ``run_id, name, innerPRgraph, outerPRgraph``."""
-    reqs = [dict(r, key=str(r["run_id"])) for r in accepted_requests(runs, archives, "csv")]
+    reqs = [dict(r, key=f"run{r['run_id']}") for r in accepted_requests(runs, archives, "csv")]
     ranked = rank_accepted(spark, files_folder, reqs)
     if reqs:
-        ranked = save(ranked, "request-scores")
+        ranked = save(ranked, "request-scores", partition_by=["key"])
     out = []
     for r in reqs:
         folder = os.path.join(out_folder, str(r["run_id"]))

@@ -11,8 +11,9 @@ before an archive's first record is no record.
 
 The work is done chunk by chunk, so no task ever holds a whole archive:
 
-* copies of a chunk are removed by one shuffle on ``(archive, seq)``;
-* each body is split in place at its record starts;
+* each body is split in place at its record starts and its tags are parsed;
+* copies of a chunk are removed afterwards, by a shuffle of the narrow parsed
+  rows, so the text itself never leaves the task that reads it;
 * text at the head of a chunk, before its first record start, belongs to the
   last record of an earlier chunk.  Blank and comment lines there carry no
   tags and are ignored; if such text holds tag lines, the owning record is
@@ -53,25 +54,27 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def distinct_chunks(chunks: DataFrame) -> DataFrame:
-    """One row per ``(archive, seq)``; repeated deliveries are identical.
+def _keyed(chunks: DataFrame) -> DataFrame:
+    """Chunks with a place in an archive."""
+    return chunks.where(F.col("archive").isNotNull() & F.col("seq").isNotNull())
 
-    The keys are never null; stating it here gives every branch that reads
-    the chunks the same plan below the de-duplicating shuffle, so Spark runs
-    that shuffle once and reuses it.
-    """
-    keyed = chunks.where(F.col("archive").isNotNull() & F.col("seq").isNotNull())
-    return keyed.dropDuplicates(["archive", "seq"])
+
+def _record_pieces(chunks: DataFrame) -> DataFrame:
+    """Each chunk row split at its record starts, one row per record."""
+    return (chunks.select("archive", "seq", "landed_at",
+                          F.posexplode(F.split("body", RECORD_SPLIT)).alias("piece", "text"))
+            .where(F.col("text").rlike(RECORD_START)))
 
 
-def _pieces(chunks: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Each distinct chunk split at its record starts, one row per piece."""
-    return (
-        (distinct_chunks(chunks) if dedupe else chunks)
-        .select("archive", "seq", "landed_at",
-                F.posexplode(F.split("body", RECORD_SPLIT)).alias("piece", "text"))
-        .withColumn("is_record", F.col("text").rlike(RECORD_START))
-    )
+def _record_starts(chunks: DataFrame) -> DataFrame:
+    """``archive, seq, n, first_piece`` per distinct chunk: how many records
+    start in it, and the piece of its split body that holds the first one."""
+    first = F.when(F.col("body").rlike(RECORD_START), 0).otherwise(1)
+    counted = _keyed(chunks).select(
+        "archive", "seq", first.alias("first_piece"),
+        F.coalesce(F.size(F.split("body", RECORD_SPLIT)) - first, F.lit(0)).cast("long").alias("n"))
+    return counted.groupBy("archive", "seq").agg(
+        F.max("n").alias("n"), F.max("first_piece").alias("first_piece"))
 
 
 def _block(seq: str = "seq"):
@@ -115,33 +118,24 @@ def _owner_of_heads(starts: DataFrame, heads: DataFrame) -> DataFrame:
             .where(F.col("owner_seq").isNotNull()))
 
 
-def _has_record(body: str = "body"):
-    """A record starts somewhere in the chunk (plain substring tests)."""
-    b = F.col(body)
-    return b.startswith("[Event ") | b.startswith("\ufeff[Event ") | b.contains("\n[Event ")
-
-
 def _merge_heads(records: DataFrame, chunks: DataFrame, tags, extra) -> DataFrame:
     """Fill tags missing from a record with those of the head fragments that
     continue it (chunks after it with text before their own first record).
 
-    Only chunks whose body does not open with a record are split again, and
-    the owning chunks are looked up on (archive, seq) keys alone, so when no
-    chunk carries such a fragment this costs a key-only pass.
+    The fragments' tags are parsed where they are read, and the owning chunks
+    are looked up on (archive, seq) keys and record counts, so no text moves.
     """
-    d = distinct_chunks(chunks)
-    heads = (d.where(~F.col("body").rlike(RECORD_START))
+    heads = (_keyed(chunks).where(~F.col("body").rlike(RECORD_START))
              .select("archive", "seq", F.split("body", RECORD_SPLIT)[0].alias("text"))
              .where(F.col("text").rlike(ANY_TAG_LINE)))
-    starts = d.where(_has_record()).select("archive", "seq")
-    owners = _owner_of_heads(starts, heads.select("archive", "seq"))
+    starts = _record_starts(chunks).where(F.col("n") > 0)
     cols = [c for _, c in list(tags) + list(extra)]
-    head_tags = with_tags(heads, "text", ["archive", "seq"], tags, extra)
+    head_tags = (with_tags(heads, "text", ["archive", "seq"], tags, extra)
+                 .dropDuplicates(["archive", "seq"]))
+    owners = _owner_of_heads(starts, head_tags.select("archive", "seq"))
     owned = head_tags.join(owners, ["archive", "seq"])
-    last = (d.join(owned.select("archive", F.col("owner_seq").alias("seq")).distinct(),
-                   ["archive", "seq"], "left_semi")
-            .select("archive", "seq",
-                    (F.size(F.split("body", RECORD_SPLIT)) - 1).alias("last_piece")))
+    last = starts.select("archive", "seq",
+                         (F.col("first_piece") + F.col("n") - 1).alias("last_piece"))
     merged = (owned.groupBy("archive", F.col("owner_seq").alias("seq"))
               .agg(*[F.min(F.when(F.col(c).isNotNull(), F.struct(F.col("seq").alias("o"),
                                                                   F.col(c).alias("v"))))
@@ -166,19 +160,15 @@ def game_records(chunks: DataFrame, tags=TAG_COLUMNS, extra=SITE,
     records; republished games stay.  ``dedupe=False`` skips that step for
     input already free of repeats (a de-duplicated stream).
     """
-    pieces = _pieces(chunks, dedupe)
-    records = with_tags(pieces.where("is_record"), "text",
+    records = with_tags(_record_pieces(_keyed(chunks) if dedupe else chunks), "text",
                         ["archive", "seq", "piece", "landed_at"], tags, extra)
+    if dedupe:
+        records = records.dropDuplicates(["archive", "seq", "piece"])
     if merge_heads:
         records = _merge_heads(records, chunks, tags, extra)
     return records
 
 
-def record_texts(chunks: DataFrame) -> DataFrame:
-    """One row per record with its raw text: ``archive, seq, piece, text``."""
-    return _pieces(chunks).where("is_record").select("archive", "seq", "piece", "text")
-
-
 def with_ordinal(records: DataFrame, chunks: DataFrame) -> DataFrame:
     """Add ``ordinal``: the record's dense position over all archives.
 
@@ -187,10 +177,7 @@ def with_ordinal(records: DataFrame, chunks: DataFrame) -> DataFrame:
     chunks before it, an exclusive prefix sum computed per seq block (bounded
     work per task) plus the sum over earlier blocks (a small table).
     """
-    counts = (_pieces(chunks).groupBy("archive", "seq")
-              .agg(F.sum(F.col("is_record").cast("long")).alias("n"),
-                   F.min(F.when(F.col("is_record"), F.col("piece"))).alias("first_piece"))
-              .withColumn("blk", _block()))
+    counts = _record_starts(chunks).withColumn("blk", _block())
     in_block = Window.partitionBy("archive", "blk").orderBy("seq").rowsBetween(
         Window.unboundedPreceding, -1)
     chunk_off = counts.withColumn("local_off", F.coalesce(F.sum("n").over(in_block), F.lit(0)))
@@ -206,8 +193,3 @@ def with_ordinal(records: DataFrame, chunks: DataFrame) -> DataFrame:
     return (records.join(offsets, ["archive", "seq"])
             .withColumn("ordinal", F.col("base") + F.col("piece") - F.col("first_piece"))
             .drop("base", "first_piece"))
-
-
-def archive_name_order(col: str = "archive"):
-    """Sort key giving byte order of archive names."""
-    return F.col(col).cast("binary")

@@ -311,7 +311,7 @@ def test_elo_replay(spark, recs):
             played[w] += 1
             played[b] += 1
         for n in played:
-            rating[n] = rating.get(n, 1500.0) + change[n]
+            rating[n] = rating.get(n, 1500.0) + change[n] / (1 + played[n] * 32.0 * math.log(10) / 800)
             history[(n, p)] = (played[n], rating[n])
     got = {(r["name"], r["period"].strftime("%Y.%m")): (r["games"], r["rating"])
            for r in reports.elo_rating_replay(spark, table_dir(FOLDER)).collect()}
