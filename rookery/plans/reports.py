@@ -92,8 +92,8 @@ def games_table(spark, folder):
     return games(spark, folder)
 
 
-def malformed_records_quarantine(spark, folder, table: str = "gamesTable",
-                                 quarantine_table: str = "gamesTableQuarantine"):
+def malformed_records_quarantine(spark, folder, table: str = "checkedGames",
+                                 quarantine_table: str = "checkedGamesQuarantine"):
     """Write the games table and, beside it, the records it leaves out with
     the first reason each fails; return the latter."""
     from rookery.plans.loads import games_with_quarantine_load
