@@ -3,7 +3,8 @@
 A byte-level vocabulary never joins a blank and the character before it into
 one token, so a text can be cut before each blank that a visible character
 follows.  Pieces repeat across a corpus while whole texts don't; each new
-piece goes through the tokenizer once and its ids are remembered.
+piece goes through the tokenizer once and its ids are remembered as bytes, so
+encoding a text is mostly a join of known pieces.
 """
 
 from __future__ import annotations
@@ -14,8 +15,7 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
-_CUT = re.compile(r"(?= \S)")
-_ODD_BLANK = re.compile(r"\0| (?:\s|$)")
+_CUT = re.compile(r" (?=\S)")
 
 
 class PieceEncoder:
@@ -33,42 +33,38 @@ class PieceEncoder:
             self.widths[i] = len(token)
         self.dtype = np.dtype("<u2" if len(self.widths) <= 1 << 16 else "<u4")
         self.remember = remember
-        self.ids: dict[str, tuple[int, ...]] = {}
-
-    def pieces(self, text: str) -> list[str]:
-        if _ODD_BLANK.search(text):
-            return _CUT.split(text)
-        return text.replace(" ", "\0 ").split("\0")
+        # Ids of each piece as it reads after a blank, which the key leaves out.
+        self.ids: dict[str, bytes] = {}
 
     def _learn(self, new: list[str]) -> None:
-        """Encode ``new`` pieces, many in one string where each starts with a
-        blank, and cut the ids apart by the bytes that tokens stand for."""
-        runs, run = [], []
-        for piece in new:
-            if run and (piece[:1] != " " or len(run) >= 500):
-                runs.append(run)
-                run = []
-            run.append(piece)
-        if run:
-            runs.append(run)
-        coded = self.tokenizer.encode_batch_fast(["".join(r) for r in runs], add_special_tokens=False)
+        """Encode ``new`` pieces, many in one string, and cut the ids apart by
+        the bytes that tokens stand for."""
+        runs = [new[i:i + 500] for i in range(0, len(new), 500)]
+        coded = self.tokenizer.encode_batch_fast([" " + " ".join(r) for r in runs], add_special_tokens=False)
         for run, code in zip(runs, coded):
-            ids = code.ids
-            ends = np.cumsum([len(p.encode()) for p in run])
+            ids = np.array(code.ids, self.dtype)
+            ends = np.cumsum([len(p.encode()) + 1 for p in run])
             cuts = [0, *np.searchsorted(np.cumsum(self.widths[ids]), ends, side="right").tolist()]
             for piece, a, b in zip(run, cuts, cuts[1:]):
-                self.ids[piece] = tuple(ids[a:b])
+                self.ids[piece] = ids[a:b].tobytes()
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        cut = [self.pieces(t) for t in texts]
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, one after another as numbers of ``dtype``."""
+        # Two blanks in a row, or one before other white space, leave a piece
+        # that is empty or starts with white space: such texts are cut with care.
+        cut = [t.split(" ") for t in texts]
         if len(self.ids) > self.remember:
             self.ids.clear()
-        new = list(dict.fromkeys(p for p in chain.from_iterable(cut) if p not in self.ids))
+        odd = {p for p in set(chain.from_iterable(c[1:] for c in cut)).difference(self.ids) if not p or p[0].isspace()}
+        if odd:
+            cut = [_CUT.split(t) if not odd.isdisjoint(c[1:]) else c for t, c in zip(texts, cut)]
+        new = set(chain.from_iterable(c[1:] for c in cut)).difference(self.ids)
         if new:
-            new.sort(key=lambda p: p[:1] != " ")
-            self._learn(new)
+            self._learn(list(new))
+        # What precedes the first cut follows no blank.
+        heads = self.tokenizer.encode_batch_fast([c[0] for c in cut], add_special_tokens=False)
         known = self.ids.__getitem__
-        return [list(chain.from_iterable(map(known, pieces))) for pieces in cut]
+        return [np.array(h.ids, self.dtype).tobytes() + b"".join(map(known, c[1:])) for h, c in zip(heads, cut)]
 
 
 _LOADED: dict[str, PieceEncoder] = {}

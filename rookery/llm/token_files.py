@@ -36,6 +36,7 @@ def _write(batches, folder: str, tokenizer: str, end_id: int):
     attempt that Spark accepts gets its stem into the manifest."""
     store, root = fs.FileSystem.from_uri(folder)
     code = encoder(tokenizer)
+    end = np.array(end_id, code.dtype).tobytes()
     part = TaskContext.get().partitionId()
     stem = f"part-{part:06d}-{uuid.uuid4().hex[:12]}"
     out, ids, ends, total = None, [], [0], 0
@@ -45,10 +46,9 @@ def _write(batches, folder: str, tokenizer: str, end_id: int):
             out = store.open_output_stream(f"{root}/{stem}.bin")
         for texts in in_blocks(batch.column(1).to_pylist()):
             for tokens in code.encode(texts):
-                tokens.append(end_id)
-                total += len(tokens)
+                total += len(tokens) // code.dtype.itemsize + 1
                 ends.append(total)
-                out.write(np.array(tokens, code.dtype).tobytes())
+                out.write(tokens + end)
         ids.append(batch.column(0).fill_null(int(NO_ID)).to_numpy(zero_copy_only=False))
     if out is None:
         return

@@ -29,7 +29,7 @@ LEDGER = "doc_id long, source string, lang string, version string, n_tokens long
 def _count(batches, tokenizer: str):
     code = encoder(tokenizer)
     for batch in batches:
-        n = [len(ids) for texts in in_blocks(batch.column("text").to_pylist()) for ids in code.encode(texts)]
+        n = [len(ids) // code.dtype.itemsize for texts in in_blocks(batch.column("text").to_pylist()) for ids in code.encode(texts)]
         yield pa.RecordBatch.from_arrays(
             [batch.column(c) for c in ("doc_id", "source", "lang", "deleted")] + [pa.array(n, pa.int64())],
             ["doc_id", "source", "lang", "deleted", "n_tokens"])
