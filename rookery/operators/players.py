@@ -87,6 +87,14 @@ def monthly_active_players(records: DataFrame) -> DataFrame:
         "archive", F.coalesce("players", F.lit(0)).alias("players"), "records")
 
 
+def bot_share_by_month(records: DataFrame, suffix: str = "_BOT") -> DataFrame:
+    """Per archive: records, those with an automated account, and their share.
+    An account is automated if its name ends in exactly ``suffix``."""
+    bot = F.count_if(F.col("white").endswith(suffix) | F.col("black").endswith(suffix))
+    return (records.groupBy("archive").agg(F.count("*").alias("games"), bot.alias("bot_games"))
+            .withColumn("bot_share", F.col("bot_games") / F.col("games")))
+
+
 def approx_monthly_active_players(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per archive, the distinct player count estimated with HyperLogLog++
     (relative standard deviation ``rsd``): one small sketch per partition."""
@@ -131,6 +139,32 @@ def games_dedup(records_with_ordinal: DataFrame) -> DataFrame:
     return with_site.unionByName(without)
 
 
+def tournament_standings(records_with_ordinal: DataFrame) -> DataFrame:
+    """Games, points and rank of each player in each tournament or swiss event.
+
+    The last word of Event names the tournament.  A win is worth 1 point and
+    code ``D`` half a point to each side; equal points share a rank.  Of games
+    republished under one Site only the first counts.
+    """
+    e = F.col("event_tag")
+    played = (records_with_ordinal.where(e.contains(" tournament ") | e.contains(" swiss "))
+              .where("white is not null and black is not null and result is not null")
+              .select("site", "ordinal", F.substring_index(e, " ", -1).alias("tournament"), "white", "black",
+                      winner_code("result").alias("winner")))
+    # Games without a Site are told apart by their ordinal.
+    single = F.when(F.col("site").isNull(), F.col("ordinal")).alias("single")
+    first = (played.groupBy("site", single)
+             .agg(F.min(F.struct("ordinal", "tournament", "white", "black", "winner")).alias("g")).select("g.*"))
+    points = F.when(F.col("winner") == "D", 0.5).when(F.col("winner") == F.col("side.wins"), 1.0).otherwise(0.0)
+    sides = F.array(F.struct(F.col("white").alias("name"), F.lit("W").alias("wins")),
+                    F.struct(F.col("black").alias("name"), F.lit("B").alias("wins")))
+    by_points = Window.partitionBy("tournament").orderBy(F.desc("points"))
+    return (first.select("tournament", "winner", F.explode(sides).alias("side"))
+            .groupBy("tournament", F.col("side.name").alias("name"))
+            .agg(F.count("*").alias("games"), F.sum(points).alias("points"))
+            .withColumn("rank", F.rank().over(by_points)))
+
+
 def win_streaks(records_with_ordinal: DataFrame) -> DataFrame:
     """Each player's longest run of consecutive wins in time order.
 
@@ -222,3 +256,20 @@ def late_chunks(chunks: DataFrame, archives: DataFrame) -> DataFrame:
     late = d.join(F.broadcast(pub), "archive").where(F.col("landed_at") > F.col("published_at"))
     delay = (F.unix_micros("landed_at") - F.unix_micros("published_at")) / 3.6e9
     return late.select("archive", "seq", "landed_at", delay.alias("delay_hours"), "games")
+
+
+def archive_delivery_check(chunks: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Chunks that are ``missing``, ``altered`` or ``unlisted`` against
+    ``manifest (archive, seq, sha256)``; repeated deliveries count once.
+
+    Bodies are hashed where they are read, so only digests are shuffled.
+    """
+    landed = (chunks.select("archive", "seq", F.sha2("body", 256).alias("landed"))
+              .dropDuplicates(["archive", "seq"]))
+    listed = (manifest.select("archive", "seq", F.lower("sha256").alias("listed"))
+              .dropDuplicates(["archive", "seq"]))
+    problem = (F.when(F.col("landed").isNull(), "missing").when(F.col("listed").isNull(), "unlisted")
+               .when(F.col("landed") != F.col("listed"), "altered"))
+    return (landed.join(listed, ["archive", "seq"], "full")
+            .select("archive", F.col("seq").cast("bigint").alias("seq"), problem.alias("problem"))
+            .where("problem is not null"))

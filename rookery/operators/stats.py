@@ -165,6 +165,19 @@ def player_rating_history(games: DataFrame) -> DataFrame:
                  F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating")))
 
 
+def player_rating_trend(games: DataFrame) -> DataFrame:
+    """Per player and class: mean rating of the first and the last month, the
+    change between them, and the rated games from one to the other.  Months
+    that aren't ``YYYY.MM`` with 01 to 12 are left out."""
+    months = player_rating_history(games).where(F.col("month").rlike(r"^[0-9]{4}\.(0[1-9]|1[0-2])\z"))
+    end = F.struct("month", "mean_rating")
+    return (months.groupBy("name", "Event")
+            .agg(F.min(end).alias("a"), F.max(end).alias("b"), F.sum("games").alias("games"))
+            .select("name", "Event", F.col("a.month").alias("first_month"), F.col("b.month").alias("last_month"),
+                    F.col("a.mean_rating").alias("first_rating"), F.col("b.mean_rating").alias("last_rating"),
+                    (F.col("b.mean_rating") - F.col("a.mean_rating")).alias("rating_change"), "games"))
+
+
 def player_opening_repertoire(games: DataFrame) -> DataFrame:
     """Each White player's most frequent ECO code (ties to the smallest)."""
     total = games.groupBy(F.col("WightName").alias("name")).agg(F.count("*").alias("white_games"))

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) stating what each report returns.
 
 Every statement runs over views named like the landing tables
-(``pgn_chunks``, ``archives``, ``ranking_runs``).  ``records.sql`` assembles
+(``pgn_chunks``, ``archives``, ``ranking_runs``, ``chunk_manifest``).  ``records.sql`` assembles
 the archive text and parses the records; each other file continues its CTEs
 (a leading comma) or selects from them.
 """

@@ -337,6 +337,10 @@ def player_rating_history(spark, folder):
     return st.player_rating_history(games(spark, folder))
 
 
+def player_rating_trend(spark, folder):
+    return st.player_rating_trend(games(spark, folder))
+
+
 def player_opening_repertoire(spark, folder):
     return st.player_opening_repertoire(games(spark, folder))
 
@@ -369,6 +373,14 @@ def monthly_active_players(spark, folder):
     return pl.monthly_active_players(records(spark, folder))
 
 
+def bot_share_by_month(spark, folder):
+    return pl.bot_share_by_month(records(spark, folder))
+
+
+def tournament_standings(spark, folder):
+    return pl.tournament_standings(ordered_records(spark, folder))
+
+
 def approx_monthly_active_players(spark, folder):
     return pl.approx_monthly_active_players(records(spark, folder))
 
@@ -394,6 +406,8 @@ def late_chunks(spark, folder):
     return pl.late_chunks(chunks(spark, folder), table(spark, folder, "archives"))
 
 
+def archive_delivery_check(spark, folder):
+    return pl.archive_delivery_check(chunks(spark, folder), table(spark, folder, "chunk_manifest"))
 
 
 def ranking_run_validation(spark, folder):
