@@ -115,6 +115,15 @@ def test_leaks_found_with_changed_words(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(1, 7), (2, 7)}
 
 
+def test_leaks_found_in_accented_capitals(spark):
+    # Made-up words.
+    item = " ".join(f"é{c}ñü" for c in "abcdefghijklmnop") + " straße"
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"{PROSE} {item.upper()} {PROSE}"), (2, PROSE)], "doc_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, bench).collect()] == [(1, 7)]
+    assert [r.doc_id for r in decontamination.clean(docs, bench).collect()] == [2]
+
+
 def test_toxicity_without_examples_scores_nothing(spark, docs):
     labels = spark.createDataFrame([(1, 0), (2, None)], "doc_id long, toxic int")
     model = toxicity.train(docs, labels)
