@@ -2,8 +2,10 @@
 
 Each text gets two histograms: characters by class, and the common words of its
 language against all others.  The mean histogram of all documents of a language
-is its reference.  A text is dropped when its Jensen-Shannon distance from the
-reference is too large; short texts, whose histograms are noise, are exempt.
+is its reference; for words, documents weigh by their share of common words, so
+any number of word lists leaves it as it is.  A text is dropped when its
+Jensen-Shannon distance from the reference is too large; short texts, whose
+histograms are noise, are exempt.
 Plain counts (repeated lines and phrases, symbols) come from the same pass.
 """
 
@@ -27,7 +29,8 @@ CLASSES = ["a-z", "A-Z", "0-9", SPACE, r".,;:!?'\"()\-", r"#*$%&|<>", r"\u0080-
 WINDOW = 8
 MIN_WORDS = 60
 MAX_CHARACTER_DISTANCE = 0.27
-MAX_WORD_DISTANCE = 0.30
+# Of the distance that a text without any common word has in its language.
+MAX_WORD_SHARE = 0.75
 
 
 def _share(counts: list[Column]) -> Column:
@@ -101,15 +104,20 @@ def quality(docs: DataFrame) -> DataFrame:
     """
     rows = save(measures(docs), "measures")
     sizes = {"by_class": len(CLASSES) + 1, "by_word": 13}
-    means = [F.avg(F.col(c)[i]).alias(f"{c}{i}") for c, k in sizes.items() for i in range(k)]
+    without = [0.0] * 12 + [1.0]
+    weight = 1 - F.col("by_word")[12]
+    means = [F.avg(F.col("by_class")[i]).alias(f"by_class{i}") for i in range(sizes["by_class"])]
+    means += [F.coalesce(F.try_divide(F.sum(weight * F.col("by_word")[i]), F.sum(weight)), F.lit(x)).alias(f"by_word{i}")
+              for i, x in enumerate(without)]
     references = (rows.where(F.col("n_words") >= MIN_WORDS).groupBy(F.col("lang").alias("of")).agg(*means)
-                  .select("of", *(F.array(*(F.col(f"{c}{i}") for i in range(k))).alias(f"usual_{c}") for c, k in sizes.items())))
+                  .select("of", *(F.array(*(F.col(f"{c}{i}") for i in range(k))).alias(f"usual_{c}") for c, k in sizes.items()))
+                  .withColumn("word_limit", MAX_WORD_SHARE * distance(F.array(*map(F.lit, without)), F.col("usual_by_word"))))
     judged = (rows.join(references, F.col("lang").eqNullSafe(F.col("of")), "left")
               .withColumn("character_distance", distance(F.col("by_class"), F.col("usual_by_class")))
               .withColumn("word_distance", distance(F.col("by_word"), F.col("usual_by_word"))))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     near = ((F.col("n_words") < MIN_WORDS) | (F.col("character_distance") <= MAX_CHARACTER_DISTANCE)
-            & (F.col("word_distance") <= MAX_WORD_DISTANCE))
+            & (F.col("word_distance") <= F.col("word_limit")))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & F.coalesce(near, F.lit(True))).alias("kept"),
                          "character_distance", "word_distance")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import tempfile
 import zlib
@@ -106,6 +107,16 @@ def test_quality_counts(docs):
     assert (got[6].n_words, got[6].n_repeat_words, got[6].base_failed) == (80, 80, True)
 
 
+def test_quality_drops_word_lists_however_many(spark):
+    # Made-up words: prose has a common word in every fourth place, lists have two in all.
+    rare = ["".join(x) for x in itertools.product("bcdfg", "aeiou", "lmnrs", "aeiou")]
+    usual = quality.COMMON["en"]
+    prose = [" ".join(usual[(i + k) // 4 % 12] if i % 4 == 0 else rare[(i * 7 + k) % 625] for i in range(200)) for k in range(5)]
+    lists = [" ".join(["the", "of", *(rare[(i * 11 + k) % 625] for i in range(200))]) for k in range(60)]
+    rows = spark.createDataFrame(list(enumerate(prose + lists)), "doc_id long, text string").withColumn("lang", F.lit("en"))
+    assert {r.doc_id for r in quality.quality(rows).where("kept").collect()} == set(range(5))
+
+
 def test_leaks_found_with_changed_words(spark):
     item = " ".join(f"rare{i}" for i in range(20))
     changed = item.replace("rare5", "other").replace("rare11", "another")
