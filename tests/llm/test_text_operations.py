@@ -126,6 +126,15 @@ def test_leaks_found_with_changed_words(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(1, 7), (2, 7)}
 
 
+def test_leaks_found_when_the_rarest_words_are_changed(spark):
+    # Made-up words; the texts share the item's other words, in another order.
+    usual = WORDS[12::-1]
+    item, changed = (" ".join(w if i % 2 else f"{w} {name}{i}" for i, w in enumerate(usual)) for name in ("rare", "other"))
+    docs = spark.createDataFrame([(i, PROSE) for i in range(20)] + [(99, f"{changed}. {PROSE}")], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, bench).collect()] == [(99, 7)]
+
+
 def test_leaks_found_in_accented_capitals(spark):
     # Made-up words.
     item = " ".join(f"é{c}ñü" for c in "abcdefghijklmnop") + " straße"
