@@ -135,6 +135,15 @@ def test_leaks_found_when_the_rarest_words_are_changed(spark):
     assert [(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, bench).collect()] == [(99, 7)]
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    # Made-up items: exact phrases of one to four words, and a sentence without blanks.
+    items = [(1, "Quorl"), (2, "who was first?"), (3, "天空是什么颜色的呢"), (4, "?"), (5, "何色")]
+    texts = [(1, "a quorl."), (2, "Who was  FIRST"), (3, "who was the first"), (4, f"{PROSE}我问:天空是什么颜色的呢?蓝色。"), (5, "空是天"), (6, "それは何色ですか"), (7, None)]
+    got = decontamination.benchmark_leaks(spark.createDataFrame(texts, "doc_id long, text string"),
+                                          spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(1, 1), (2, 2), (4, 3), (6, 5)}
+
+
 def test_leaks_found_in_accented_capitals(spark):
     # Made-up words.
     item = " ".join(f"é{c}ñü" for c in "abcdefghijklmnop") + " straße"
