@@ -5,7 +5,8 @@ site), so a hub with a million members costs a million links, not their square.
 
 1. Linked documents start on shards dealt by hash.  Each round, a hub takes the
    shard where most of its members are, and each document asks to move to the
-   shard of most of its hubs.
+   shard of most of its hubs.  A hub's vote is split among its members, so one
+   line that everybody has counts less than one that two documents share.
 2. A shard admits newcomers up to a quota, hub by hub in blocks.  Who isn't
    admitted stays and asks again next round.
 3. Shards are then made even to the row.  Documents whose hub came together
@@ -19,6 +20,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from rookery.llm.ranks import numbered
 from rookery.operators.pagerank import save
@@ -32,15 +34,14 @@ def _most(keys: list[str], label: str, counted: DataFrame) -> DataFrame:
     return counted.groupBy(*keys).agg(best.alias("best")).select(*keys, (-F.col("best.least")).alias(label))
 
 
-def _propagate(links: DataFrame, shards: int, quota: int, rounds: int) -> DataFrame:
+def _propagate(links: DataFrame, leading: DataFrame, shards: int, quota: int, rounds: int) -> DataFrame:
     """``doc_id, shard`` of the documents whose hub came together on one shard."""
     seats = save(links.select("doc_id").distinct()
                  .select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard")), "seats")
     for left in reversed(range(rounds)):
         hubs = _most(["hub"], "shard", links.join(seats, "doc_id").groupBy("hub", "shard").agg(F.count("*").alias("n")))
-        asked = links.join(hubs, "hub").groupBy("doc_id", "shard").agg(F.count("*").alias("n"), F.min("hub").alias("hub"))
+        asked = links.join(hubs, "hub").groupBy("doc_id", "shard").agg(F.sum(1 / F.col("members")).alias("n"))
         wish = _most(["doc_id"], "shard", asked).withColumnRenamed("shard", "wish")
-        leading = links.groupBy("doc_id").agg(F.min("hub").alias("hub"))
         state = save(seats.join(wish, "doc_id").join(leading, "doc_id")
                      .withColumn("block", F.pmod(F.xxhash64("hub"), F.lit(BLOCKS)).cast("int")), "wishes")
         # One row per shard and block at most, whatever the number of documents.
@@ -63,7 +64,8 @@ def balanced_shards(docs: DataFrame, hubs: list[str], shards: int, rounds: int =
     """``docs`` with ``shard`` (0 to ``shards - 1``) and ``slot`` (0, 1, ... within it).
 
     Shard sizes differ by one row at most.  ``docs`` needs ``doc_id`` and the
-    64-bit columns ``hubs``; pass narrow rows, they are sorted as they are.
+    columns ``hubs``, each a 64-bit value or an array of them; pass narrow rows,
+    they are sorted as they are.
     While documents move, a shard may hold ``slack`` times its even share.
 
     A null hub links its document with nothing.  Rows without ``doc_id`` or
@@ -72,15 +74,20 @@ def balanced_shards(docs: DataFrame, hubs: list[str], shards: int, rounds: int =
     """
     total = docs.count()
     caps = [total // shards + (j < total % shards) for j in range(shards)]
-    pairs = docs.where("doc_id is not null").select(
-        "doc_id", F.explode(F.array(*(F.struct(F.lit(i).alias("kind"), F.col(h).alias("value")) for i, h in enumerate(hubs)))).alias("h")
-    ).where("h.value is not null").select("doc_id", F.xxhash64("h.kind", "h.value").alias("hub")).distinct()
-    shared = pairs.groupBy("hub").agg(F.count("*").alias("members")).where("members > 1").select("hub")
+    many = {h for h in hubs if isinstance(docs.schema[h].dataType, ArrayType)}
+    values = lambda h: F.coalesce(h, F.array().cast("array<long>")) if h in many else F.array(h)
+    hashed = lambda i, h: F.transform(values(h), lambda v: F.when(v.isNotNull(), F.xxhash64(F.lit(i), v)))
+    pairs = (docs.where("doc_id is not null").select("doc_id", F.explode(F.concat(*(hashed(i, h) for i, h in enumerate(hubs)))).alias("hub"))
+             .where("hub is not null").distinct())
+    shared = pairs.groupBy("hub").agg(F.count("*").alias("members")).where("members > 1")
     links = save(pairs.join(shared, "hub"), "links")
-    seats = _propagate(links, shards, int(slack * max(caps)), rounds)
+    # The hub with the fewest members says most about a document.
+    leading = save(links.groupBy("doc_id").agg(F.min(F.struct("members", "hub"))["hub"].alias("hub")), "leading")
+    seats = _propagate(links, leading, shards, int(slack * max(caps)), rounds)
 
-    order = [*hubs, "doc_id"]
-    joined = save(docs.join(seats.withColumnRenamed("shard", "__shard"), "doc_id", "left"), "seated")
+    order = ["__hub", *(F.array_min(h) if h in many else h for h in hubs), "doc_id"]
+    placed = leading.withColumnRenamed("hub", "__hub").join(seats.withColumnRenamed("shard", "__shard"), "doc_id", "left")
+    joined = save(docs.join(placed, "doc_id", "left"), "seated")
     seated = numbered(joined.where("__shard is not null"), ["__shard", *order], "__row")
     loads = {r["__shard"]: r["n"] for r in seated.groupBy("__shard").agg(F.count("*").alias("n")).collect()}
     starts = [0, *accumulate(loads.get(j, 0) for j in range(shards))]
@@ -96,4 +103,4 @@ def balanced_shards(docs: DataFrame, hubs: list[str], shards: int, rounds: int =
     shard = F.size(F.filter(F.array(*(F.lit(e).cast("long") for e in ends)), lambda e: e <= F.col("__row")))
     filled = (rest.withColumn("shard", shard)
               .withColumn("slot", F.col("__row") - at([0, *ends], F.col("shard")) + at(kept, F.col("shard"))).drop("__row"))
-    return seated.where(fits).withColumnRenamed("__shard", "shard").unionByName(filled)
+    return seated.where(fits).withColumnRenamed("__shard", "shard").unionByName(filled).drop("__hub")

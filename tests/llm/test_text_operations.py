@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from rookery.llm import decontamination, mixing, near_duplicates, personal_data, quality, secrets_ledger, sharding
 from rookery.llm import spans, token_files, token_rollups, toxicity
 
@@ -71,6 +72,15 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert cut <= 7
 
 
+def test_texts_that_share_a_line_go_to_one_shard(spark):
+    # Made-up lines: one that all texts have, one that each five share, one of its own.
+    rows = [(i, f"All have this.\nGroup {i // 5} has this.\r\nOnly {i} has this.", "s", "en") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    got = {r.doc_id: r.shard for r in corpus_pipeline.shard(spark, docs, "").collect()}
+    together = sum(len({got[5 * k + i] for i in range(5)}) == 1 for k in range(120))
+    assert len(got) == 600 and together >= 80
+
+
 def test_mix_meets_its_targets(spark):
     rows = spark.range(600).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, F.concat(F.lit("s"), F.col("id") % 3)).alias("source"),
                                    (F.col("id") % 50).alias("words"))
