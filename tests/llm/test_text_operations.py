@@ -39,6 +39,13 @@ def test_near_duplicates_group_copies(docs):
     assert all(got[i] == (i, True) for i in (0, 1, 5, 6, 7, 8))
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(None, PROSE), (5, PROSE), (3, PROSE + " end"), (3, PROSE), (None, "one two"), (None, "one two"), (8, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(got, key=str) == [3, 8, 9, None]
+
+
 def test_token_files_round_trip(docs):
     folder = tempfile.mkdtemp(prefix="rookery-tokens-")
     got = token_files.read_token_files(token_files.write_token_files(docs, folder, tokenizer(), 2)).collect()
