@@ -44,8 +44,7 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ordered_records(spark: SparkSession, folder: str) -> DataFrame:
-    c = chunks(spark, folder)
-    return with_ordinal(game_records(c), c)
+    return with_ordinal(records(spark, folder))
 
 
 def games(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,14 +11,15 @@ before an archive's first record is no record.
 
 The work is done chunk by chunk, so no task ever holds a whole archive:
 
-* each body is split in place at its record starts and its tags are parsed;
-* copies of a chunk are removed afterwards, by a shuffle of the narrow parsed
-  rows, so the text itself never leaves the task that reads it;
+* each body is split in place at its record starts and the pieces are parsed,
+  records and text before a chunk's first record alike.  That is the only time
+  the text is read: the parsed rows, a small part of it, are saved without
+  copies, and everything below works on them;
 * text at the head of a chunk, before its first record start, belongs to the
-  last record of an earlier chunk.  Blank and comment lines there carry no
-  tags and are ignored; if such text holds tag lines, the owning record is
-  found by a two-level prefix scan over ``seq`` blocks and the tags are merged
-  into it (first value wins, in text order);
+  last record of an earlier chunk.  Most chunks have none, or just blank and
+  comment lines.  Otherwise the owning record is found by a two-level prefix
+  scan over ``seq`` blocks and the values are merged into it (the first value
+  wins, in text order);
 * the dense game ordinal is an exclusive prefix sum of record counts over
   ``(archive, seq)``, computed per block of ``2**SEQ_BLOCK_BITS`` seq values
   and then over the small table of block totals.
@@ -32,14 +33,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rookery.functions.tags import TAG_COLUMNS, TAG_LINE, with_tags
+from rookery.functions.tags import TAG_COLUMNS, with_tags
+from rookery.operators.pagerank import save
 
 # Split point between records inside a body: the line end before "[Event ".
 RECORD_SPLIT = r"\n(?=\[Event )"
 # A piece that opens a record; a byte order mark may precede the first one.
 RECORD_START = r"^\uFEFF?\[Event "
-# Any tag line at all, used to spot head text that could carry tags.
-ANY_TAG_LINE = TAG_LINE
+# The first line that is neither blank nor a tag or comment line.
+MOVETEXT = r"(?md)^(?!\uFEFF?[\[;])[^\n]*\S[^\n]*$"
 
 # Width of the seq blocks of the prefix scans: a block holds at most this many
 # chunks, and the table of block totals stays small for dense seq numbers.
@@ -54,27 +56,17 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _keyed(chunks: DataFrame) -> DataFrame:
-    """Chunks with a place in an archive."""
-    return chunks.where(F.col("archive").isNotNull() & F.col("seq").isNotNull())
-
-
-def _record_pieces(chunks: DataFrame) -> DataFrame:
-    """Each chunk row split at its record starts, one row per record."""
-    return (chunks.select("archive", "seq", "landed_at",
-                          F.posexplode(F.split("body", RECORD_SPLIT)).alias("piece", "text"))
-            .where(F.col("text").rlike(RECORD_START)))
-
-
-def _record_starts(chunks: DataFrame) -> DataFrame:
-    """``archive, seq, n, first_piece`` per distinct chunk: how many records
-    start in it, and the piece of its split body that holds the first one."""
-    first = F.when(F.col("body").rlike(RECORD_START), 0).otherwise(1)
-    counted = _keyed(chunks).select(
-        "archive", "seq", first.alias("first_piece"),
-        F.coalesce(F.size(F.split("body", RECORD_SPLIT)) - first, F.lit(0)).cast("long").alias("n"))
-    return counted.groupBy("archive", "seq").agg(
-        F.max("n").alias("n"), F.max("first_piece").alias("first_piece"))
+def _pieces(chunks: DataFrame, tags, extra, movetext: bool) -> DataFrame:
+    """Each chunk row split at its record starts, one parsed row per piece:
+    ``archive, seq, piece, landed_at, is_record`` and the values."""
+    pieces = chunks.select("archive", "seq", "landed_at",
+                           F.posexplode(F.split("body", RECORD_SPLIT)).alias("piece", "text"))
+    keep = ["archive", "seq", "piece", "landed_at", "is_record"]
+    pieces = pieces.withColumn("is_record", F.col("text").rlike(RECORD_START))
+    if movetext:
+        pieces = pieces.withColumn("movetext", F.nullif(F.regexp_extract("text", MOVETEXT, 0), F.lit("")))
+        keep.append("movetext")
+    return with_tags(pieces, "text", keep, tags, extra)
 
 
 def _block(seq: str = "seq"):
@@ -118,66 +110,51 @@ def _owner_of_heads(starts: DataFrame, heads: DataFrame) -> DataFrame:
             .where(F.col("owner_seq").isNotNull()))
 
 
-def _merge_heads(records: DataFrame, chunks: DataFrame, tags, extra) -> DataFrame:
-    """Fill tags missing from a record with those of the head fragments that
-    continue it (chunks after it with text before their own first record).
+def _merge_heads(records: DataFrame, heads: DataFrame, values: list[str]) -> DataFrame:
+    """Fill ``values`` missing from a record with those of the head fragments
+    that continue it (text of later chunks before their own first record)."""
+    last = records.groupBy("archive", "seq").agg(F.max("piece").alias("piece"))
+    owned = heads.join(_owner_of_heads(last, heads), ["archive", "seq"])
+    first = lambda c: F.min(F.when(F.col(c).isNotNull(), F.struct("seq", c)))[c].alias("h_" + c)
+    merged = (owned.groupBy("archive", F.col("owner_seq")).agg(*map(first, values))
+              .withColumnRenamed("owner_seq", "seq").join(last, ["archive", "seq"]))
+    filled = [F.coalesce(c, "h_" + c).alias(c) if c in values else F.col(c) for c in records.columns]
+    return records.join(merged, ["archive", "seq", "piece"], "left").select(*filled)
 
-    The fragments' tags are parsed where they are read, and the owning chunks
-    are looked up on (archive, seq) keys and record counts, so no text moves.
-    """
-    heads = (_keyed(chunks).where(~F.col("body").rlike(RECORD_START))
-             .select("archive", "seq", F.split("body", RECORD_SPLIT)[0].alias("text"))
-             .where(F.col("text").rlike(ANY_TAG_LINE)))
-    starts = _record_starts(chunks).where(F.col("n") > 0)
-    cols = [c for _, c in list(tags) + list(extra)]
-    head_tags = (with_tags(heads, "text", ["archive", "seq"], tags, extra)
-                 .dropDuplicates(["archive", "seq"]))
-    owners = _owner_of_heads(starts, head_tags.select("archive", "seq"))
-    owned = head_tags.join(owners, ["archive", "seq"])
-    last = starts.select("archive", "seq",
-                         (F.col("first_piece") + F.col("n") - 1).alias("last_piece"))
-    merged = (owned.groupBy("archive", F.col("owner_seq").alias("seq"))
-              .agg(*[F.min(F.when(F.col(c).isNotNull(), F.struct(F.col("seq").alias("o"),
-                                                                  F.col(c).alias("v"))))
-                     .getField("v").alias("h_" + c) for c in cols])
-              .join(last, ["archive", "seq"]))
-    out = records.join(merged, ["archive", "seq"], "left")
-    is_last = F.col("piece") == F.col("last_piece")
-    return out.select(
-        *[c for c in records.columns if c not in cols],
-        *[F.when(is_last, F.coalesce(F.col(c), F.col("h_" + c))).otherwise(F.col(c)).alias(c)
-          for c in cols],
-    ).select(*records.columns)
-
-
-def game_records(chunks: DataFrame, tags=TAG_COLUMNS, extra=SITE,
-                 merge_heads: bool = True, dedupe: bool = True) -> DataFrame:
+
+def game_records(chunks: DataFrame, tags=TAG_COLUMNS, extra=SITE, movetext: bool = False) -> DataFrame:
     """One row per record of every archive: ``archive, seq, piece, landed_at``
     and one nullable string column per tag (the first value of that tag).
 
     ``tags`` defaults to the twelve tags of a game row; ``extra`` adds more
-    (the Site tag by default).  Repeated deliveries of a chunk give one set of
-    records; republished games stay.  ``dedupe=False`` skips that step for
-    input already free of repeats (a de-duplicated stream).
+    (the Site tag by default), and ``movetext`` the line with the moves.
+    Repeated deliveries of a chunk give one set of records; republished games
+    stay.  The parsed rows are saved in the session's checkpoint folder.
     """
-    records = with_tags(_record_pieces(_keyed(chunks) if dedupe else chunks), "text",
-                        ["archive", "seq", "piece", "landed_at"], tags, extra)
-    if dedupe:
-        records = records.dropDuplicates(["archive", "seq", "piece"])
-    if merge_heads:
-        records = _merge_heads(records, chunks, tags, extra)
-    return records
+    values = [c for _, c in [*tags, *extra]] + ["movetext"] * movetext
+    placed = chunks.where("archive is not null and seq is not null")
+    found = F.col("is_record") | F.coalesce(*values).isNotNull()
+    parsed = save(_pieces(placed, tags, extra, movetext).where(found).dropDuplicates(["archive", "seq", "piece"]), "records")
+    records, heads = parsed.where("is_record").drop("is_record"), parsed.where("not is_record")
+    return records if heads.isEmpty() else _merge_heads(records, heads, values)
+
+
+def streamed_records(chunks: DataFrame) -> DataFrame:
+    """``game_records`` of a stream free of repeats, chunk by chunk."""
+    return _pieces(chunks, TAG_COLUMNS, SITE, False).where("is_record").drop("is_record")
 
 
-def with_ordinal(records: DataFrame, chunks: DataFrame) -> DataFrame:
+def with_ordinal(records: DataFrame) -> DataFrame:
     """Add ``ordinal``: the record's dense position over all archives.
 
-    Archives are ordered by name (byte order), records by their place in the
-    archive text.  The offset of each chunk is the number of records in the
-    chunks before it, an exclusive prefix sum computed per seq block (bounded
-    work per task) plus the sum over earlier blocks (a small table).
+    ``records`` must be all that ``game_records`` returned.  Archives are
+    ordered by name (byte order), records by their place in the archive text.
+    The offset of each chunk is the number of records in the chunks before it,
+    an exclusive prefix sum computed per seq block (bounded work per task) plus
+    the sum over earlier blocks (a small table).
     """
-    counts = _record_starts(chunks).withColumn("blk", _block())
+    counts = records.groupBy("archive", "seq").agg(
+        F.count("*").alias("n"), F.min("piece").alias("first_piece")).withColumn("blk", _block())
     in_block = Window.partitionBy("archive", "blk").orderBy("seq").rowsBetween(
         Window.unboundedPreceding, -1)
     chunk_off = counts.withColumn("local_off", F.coalesce(F.sum("n").over(in_block), F.lit(0)))

@@ -38,7 +38,7 @@ def test_ordinal_is_dense_and_in_text_order(spark):
     path = table_dir("sf0.01") + "/pgn_chunks.parquet"
     chunks = read_chunks(spark, path)
     got = {r["ordinal"]: (r["archive"], r["white"], r["site"])
-           for r in with_ordinal(game_records(chunks), chunks).collect()}
+           for r in with_ordinal(game_records(chunks)).collect()}
     want = {r["ordinal"]: (r["archive"], r["white"], r["site"]) for r in brute.records(path)}
     assert got == want
 
