@@ -18,6 +18,7 @@ from rookery.functions.tags import ALL_GAMES, event_class, scope_rule, winner_co
 from rookery.operators import components as comp
 from rookery.operators import games as g
 from rookery.operators import graph as gr
+from rookery.operators import moves as mv
 from rookery.operators import pagerank as pr
 from rookery.operators import players as pl
 from rookery.operators import ranking as rk
@@ -47,6 +48,10 @@ def ordered_records(spark: SparkSession, folder: str) -> DataFrame:
     return with_ordinal(records(spark, folder))
 
 
+def records_with_moves(spark: SparkSession, folder: str) -> DataFrame:
+    return mv.with_moves(game_records(chunks(spark, folder), movetext=True))
+
+
 def games(spark: SparkSession, folder: str) -> DataFrame:
     return g.games_table(records(spark, folder))
 
@@ -426,6 +431,22 @@ def elo_rating_replay(spark, folder, period: str = "month"):
     return elo_replay(games(spark, folder), period)
 
 
+# Reports over moves.
+
+def moves_table_load(spark, folder, table: str = "moves"):
+    """Replace catalog table ``table`` with one row per move of all archives."""
+    from rookery.plans.loads import moves_table_load as load
+    return load(with_ordinal(records_with_moves(spark, folder)), table)
+
+
+def opening_explorer(spark, folder, depth: int = 10):
+    return mv.opening_explorer(records_with_moves(spark, folder), depth)
+
+
+def evaluation_loss_by_rating(spark, folder):
+    return mv.evaluation_loss(records_with_moves(spark, folder))
+
+
 def opening_by_rating_band(spark, folder):
     return st.opening_by_rating_band(games(spark, folder))
 

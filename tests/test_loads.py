@@ -46,6 +46,36 @@ def test_table_is_replaced_when_the_catalog_forgot_it(spark, scratch_dir):
     assert [r["WightName"] for r in loads.games_table_load(spark, scratch_dir, name).collect()] == ["ann"]
 
 
+def test_incremental_load_keeps_archives_of_a_forgotten_table(spark, scratch_dir):
+    table, ledger = "Kept" + uuid.uuid4().hex[:8], os.path.join(scratch_dir, "ledger")
+    files = os.path.join(scratch_dir, "files")
+    os.mkdir(files)
+    put(files, "a.pgn", game("ann"))
+    put(files, "b.pgn", game("cid"))
+    loads.archive_incremental_load(spark, files, catalogue(spark, ("a.pgn", 1)), table, ledger)
+    spark.sql(f"DROP TABLE {table}")
+    for _ in range(2):
+        out = loads.archive_incremental_load(spark, files, catalogue(spark, ("a.pgn", 1), ("b.pgn", 2)), table, ledger)
+        assert sorted((r["archive"], r["WightName"]) for r in out.collect()) == [("a.pgn", "ann"), ("b.pgn", "cid")]
+        spark.sql(f"DROP TABLE {table}")
+
+
+def test_scan_counts_do_not_depend_on_splits(spark, scratch_dir):
+    unclosed = game("ann").replace('[Event "Rated Blitz game"]', "[Event Rated Blitz game")
+    bare = game("ann").replace('[Event "Rated Blitz game"]', "[Event ")
+    stray = "Games of a club\nas exported\n\n"
+    put(scratch_dir, "a.pgn", stray + unclosed + game("cid") + unclosed + bare)
+    put(scratch_dir, "b.pgn", "\ufeff; note\n\n% note\n" + unclosed)
+    put(scratch_dir, "c.pgn", unclosed + bare)
+    want = {"a.pgn": 4, "b.pgn": 1, "c.pgn": 2}
+    try:
+        for size in ("100000", "64", "200"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            assert {r["archive"]: r["records"] for r in record_counts(spark, scratch_dir).collect()} == want, size
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_incremental_load_follows_late_republished_and_emptied_archives(spark, scratch_dir):
     table, ledger = "Inc" + uuid.uuid4().hex[:8], os.path.join(scratch_dir, "ledger")
     files = os.path.join(scratch_dir, "files")
