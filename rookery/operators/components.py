@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.functions.tags import ALL_GAMES, scope_rule
@@ -190,6 +190,30 @@ def triangles(vertices: DataFrame, edges: DataFrame) -> DataFrame:
                     F.coalesce("deg", F.lit(0)).cast("bigint").alias("neighbours")))
 
 
+def core_numbers(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, core)``: the largest k for which the vertex is in a k-core of the
+    undirected graph, 0 without neighbours.
+
+    Each vertex starts from its number of neighbours.  In every round it takes
+    the largest k such that k neighbours hold k or more; where nothing changes,
+    these are the core numbers.  Neighbours are counted per value first, so a
+    hub sorts its distinct values and not its neighbours.
+    """
+    both, heavy = spread_hubs(save(undirected(edges), "core-edges"))
+    core = save(both.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("core")), "core")
+    downwards = Window.partitionBy("id").orderBy(F.desc("core")).rowsBetween(Window.unboundedPreceding, 0)
+    while True:
+        held = (both.join(salted(core, heavy), ["src", "salt"])
+                .groupBy(F.col("dst").alias("id"), "core").agg(F.count("*").alias("n")))
+        new = save(held.select("id", F.least("core", F.sum("n").over(downwards)).alias("core"))
+                   .groupBy("id").agg(F.max("core").alias("core")), "core")
+        if not _changed(new, core, "core"):
+            break
+        core = new
+    both.unpersist()
+    return vertices.select("id").join(core, "id", "left").select("id", F.coalesce("core", F.lit(0)).cast("int").alias("core"))
+
+
 def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 5) -> DataFrame:
     """``(id, community)`` by synchronous label propagation.
 

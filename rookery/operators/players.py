@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rookery.functions.tags import RECORD_COLUMNS, event_class, winner_code
+from rookery.functions.tags import RECORD_COLUMNS, event_class, rating_value, winner_code
 from rookery.operators.games import classify, in_games_table
 from rookery.operators.graph import _colour_slots
 from rookery.sources.chunks import RECORD_SPLIT, RECORD_START
@@ -59,7 +59,8 @@ def played_at(records: DataFrame) -> F.Column:
     ``HH:MM:SS``; null unless both are present and form a valid moment."""
     d, t = F.col("utc_date"), F.col("utc_time")
     shaped = d.rlike(r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}$") & t.rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    ts = F.try_to_timestamp(F.concat_ws(" ", d, t), F.lit("yyyy.MM.dd HH:mm:ss"))
+    # With its offset written out, the time doesn't depend on the session's zone.
+    ts = F.try_to_timestamp(F.concat(d, F.lit(" "), t, F.lit("+00")), F.lit("yyyy.MM.dd HH:mm:ssX"))
     return F.when(shaped, ts)
 
 
@@ -73,9 +74,10 @@ def played_on(records: DataFrame) -> F.Column:
 def first_last_seen(records: DataFrame) -> DataFrame:
     """Per player: first and last time played, and distinct active months."""
     timed = records.withColumn("ts", played_at(records)).where(F.col("ts").isNotNull())
-    return (_colour_slots(timed, "ts").groupBy("name")
+    month = F.substring("utc_date", 1, 7)
+    return (_colour_slots(timed.withColumn("month", month), "ts", "month").groupBy("name")
             .agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
-                 F.count_distinct(F.date_trunc("month", "ts")).cast("int").alias("active_months")))
+                 F.count_distinct("month").cast("int").alias("active_months")))
 
 
 def monthly_active_players(records: DataFrame) -> DataFrame:
@@ -217,6 +219,59 @@ def win_streaks(records_with_ordinal: DataFrame) -> DataFrame:
                     F.aggregate("seq", zero, merge)["best"].alias("longest_win_streak")))
 
 
+def sessions(records_with_ordinal: DataFrame, longest_break: int = 60) -> DataFrame:
+    """Each player's playing sessions: games of which each starts at most
+    ``longest_break`` minutes after the one before.
+
+    Records with a valid time count, republished ones (the same Site) once.
+    Time is cut into slices of one break: games of a slice always belong
+    together, so they are summed first, and a player who is never offline
+    leaves one row per slice to put in order.
+    """
+    width = 60 * longest_break
+    timed = records_with_ordinal.select(
+        "site", "ordinal", "white", "black", F.unix_seconds(played_at(records_with_ordinal)).alias("at")).where("at is not null")
+    single = F.when(F.col("site").isNull(), F.col("ordinal"))
+    games = timed.groupBy("site", single).agg(F.min_by(F.struct("white", "black", "at"), "ordinal").alias("g"))
+    slices = (games.select("g.at", F.explode(F.array_distinct(F.array("g.white", "g.black"))).alias("name")).where("name is not null")
+              .groupBy("name", F.floor(F.col("at") / width).alias("slice"))
+              .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("n")))
+    in_order = Window.partitionBy("name").orderBy("slice")
+    opens = F.col("first") - F.lag("last").over(in_order) > width
+    numbered = slices.withColumn("opens", F.coalesce(opens, F.lit(True)).cast("long")).withColumn("session", F.sum("opens").over(in_order))
+    return (numbered.groupBy("name", "session").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("games"))
+            .select("name", F.timestamp_seconds("first").alias("first_start"), F.timestamp_seconds("last").alias("last_start"),
+                    "games", ((F.col("last") - F.col("first")) / 60).alias("minutes")))
+
+
+def rating_before_game(records_with_ordinal: DataFrame) -> DataFrame:
+    """Both players' ratings in each timed games row, and their last known ones
+    from an earlier game of the same class.
+
+    Of games at the same earlier time the largest ordinal counts, and of a game
+    against oneself White's rating.  A player's games are put in order hour by
+    hour; each hour passes its last known rating on to the later ones, so no task
+    orders all games of a busy player.
+    """
+    games = classify(records_with_ordinal).where(in_games_table()).select(
+        "ordinal", F.col("event_class").alias("class"), F.unix_seconds(played_at(records_with_ordinal)).alias("at"),
+        F.explode(F.array(*(F.struct(F.col(c).alias("name"), rating_value(c + "_elo").alias("rating"), F.lit(c == "white").alias("as_white"))
+                            for c in ("white", "black")))).alias("s")).where("at is not null")
+    known = F.when(F.col("rating").isNotNull(), F.struct("at", "ordinal", "as_white", "rating"))
+    slots = games.select("ordinal", "class", "at", "s.*").withColumns({"hour": F.floor(F.col("at") / 3600), "known": known})
+    hour = ["name", "class", "hour"]
+    within = Window.partitionBy(*hour).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("name", "class").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (slots.groupBy(*hour).agg(F.max("known").alias("last"))
+             .select(*hour, F.max("last").over(earlier).alias("carried")))
+    before = slots.withColumn("near", F.max("known").over(within)).join(hours, hour).select(
+        "ordinal", "as_white", "rating", F.coalesce("near", "carried")["rating"].alias("previous"))
+    side = lambda value, white, name: F.max(F.when(F.col("as_white") == white, F.col(value))).alias(name)
+    return before.groupBy("ordinal").agg(
+        side("rating", True, "white_rating"), side("rating", False, "black_rating"),
+        side("previous", True, "white_previous"), side("previous", False, "black_previous"))
+
+
 def archive_inventory(chunks: DataFrame, archives: DataFrame, records: DataFrame) -> DataFrame:
     """Per catalogued archive: chunk rows, distinct chunks, repeats, records,
     games rows, text bytes and first and last landing times."""

@@ -39,6 +39,22 @@ def games_per_month(games: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("games")))
 
 
+def games_cube(games: DataFrame) -> DataFrame:
+    """Games and distinct players by month, class and result, with every
+    subtotal; a null stands for all values.  Players are made distinct per cell
+    before the cells are added up."""
+    cell = ["month", "Event", "Winner"]
+    rows = games.withColumn("month", F.substring("Date", 1, 7))
+    total = F.grouping_id().alias("total")
+    counts = rows.groupBy(*cell).agg(F.count("*").alias("games")).cube(*cell).agg(total, F.sum("games").alias("games"))
+    names = rows.select(*cell, F.explode(F.array("WightName", "BlackName")).alias("name")).distinct()
+    players = names.cube(*cell).agg(total, F.count_distinct("name").alias("players"))
+    same = [F.col(f"c.{k}").eqNullSafe(F.col(f"p.{k}")) for k in ("total", *cell)]
+    # Without games there is no grand total either.
+    return (counts.alias("c").join(players.alias("p"), same).where("games > 0")
+            .select(*(f"c.{k}" for k in cell), "games", "players"))
+
+
 def most_frequent(df: DataFrame, group: list[str], value: str, out: str,
                   count_out: str | None = None) -> DataFrame:
     """Per group, the most frequent ``value`` (ties to the smallest value).

@@ -12,7 +12,7 @@ from pathlib import Path
 
 FOLDER = Path(__file__).with_name("sql")
 SHARED = ["records", "moves"]
-ON_MOVES = ["moves_table_load", "opening_explorer", "evaluation_loss_by_rating", "frequent_move_patterns"]
+ON_MOVES = ["moves_table_load", "opening_explorer", "evaluation_loss_by_rating"]
 
 
 def statement(name: str) -> str:

@@ -205,6 +205,11 @@ def triangle_count(spark, folder):
     return names.join(comp.triangles(names, edges), "id").select("name", "triangles", "neighbours")
 
 
+def player_core_number(spark, folder):
+    names, edges = _graph(spark, folder)
+    return names.join(comp.core_numbers(names, edges), "id").select("name", F.col("core").alias("core_number"))
+
+
 def player_communities(spark, folder):
     names, edges = _graph(spark, folder)
     c = comp.label_propagation(names, edges).withColumnRenamed("community", "component")
@@ -373,6 +378,18 @@ def player_win_streaks(spark, folder):
     return pl.win_streaks(ordered_records(spark, folder))
 
 
+def player_sessions(spark, folder, longest_break: int = 60):
+    return pl.sessions(ordered_records(spark, folder), longest_break)
+
+
+def rating_before_game(spark, folder):
+    return pl.rating_before_game(ordered_records(spark, folder))
+
+
+def games_cube(spark, folder):
+    return st.games_cube(games(spark, folder))
+
+
 def monthly_active_players(spark, folder):
     return pl.monthly_active_players(records(spark, folder))
 
@@ -447,6 +464,10 @@ def evaluation_loss_by_rating(spark, folder):
     return mv.evaluation_loss(records_with_moves(spark, folder))
 
 
+def frequent_move_patterns(spark, folder, least_share: float = 0.02, longest: int = 4):
+    return mv.frequent_patterns(records_with_moves(spark, folder), least_share, longest)
+
+
 def opening_by_rating_band(spark, folder):
     return st.opening_by_rating_band(games(spark, folder))
 

@@ -318,3 +318,21 @@ def test_elo_replay(spark, recs):
     assert set(got) == set(history)
     for k, (n, x) in history.items():
         assert got[k][0] == n and got[k][1] == pytest.approx(x, rel=1e-9)
+
+
+def test_core_numbers_match_peeling(spark, recs):
+    near = defaultdict(set)
+    for a, b in edges(recs):
+        if a != b:
+            near[a].add(b)
+            near[b].add(a)
+    want, left, k = {p: 0 for p in players(recs)}, {v: set(n) for v, n in near.items()}, 0
+    while left:
+        k = max(k, min(map(len, left.values())))
+        for v in [v for v, n in left.items() if len(n) <= k]:
+            want[v] = k
+            for u in left.pop(v):
+                if u in left:
+                    left[u].discard(v)
+    got = {r["name"]: r["core_number"] for r in reports.player_core_number(spark, table_dir(FOLDER)).collect()}
+    assert got == want and max(want.values()) > 2
