@@ -45,7 +45,9 @@ def targets(sizes: DataFrame, weights: list[int], share: float, cap: float) -> D
     left = lambda total, c: total - F.coalesce(F.sum(c).over(before), F.lit(0.0))
     rows = rows.withColumn("level", left(share * F.sum("source_size").over(everything), "limit")
                            / left(F.sum("weight").over(everything), "weight"))
-    first = F.min(F.when(F.col("level") < F.col("full_at"), F.struct("full_at", "level"))).over(everything)["level"]
+    # Of sources that reach their caps together, the first has the highest level.
+    below = F.struct("full_at", (-F.col("level")).alias("minus"))
+    first = -F.min(F.when(F.col("level") < F.col("full_at"), below)).over(everything)["minus"]
     return rows.select("source", "source_size",
                        F.least("limit", F.coalesce(first * F.col("weight"), "limit")).alias("target"))
 
@@ -55,7 +57,8 @@ def tilts(counts: DataFrame, goals: DataFrame, cap: float, steps: int = 60) -> D
     each source its target words.
 
     ``counts`` has ``source, size, n``.  Each Newton step is one aggregation of
-    ``counts``; a bracket around the root replaces steps that leave it.
+    ``counts``; a bracket around the root replaces steps that leave it.  Raises
+    an error if ``steps`` don't suffice.
     """
     unit = counts.groupBy("source").agg((F.sum(F.col("size") * F.col("n")) / F.sum("n")).alias("unit"))
     state = (goals.join(F.broadcast(unit), goals.source.eqNullSafe(unit.source)).drop(unit.source)
@@ -84,8 +87,8 @@ def tilts(counts: DataFrame, goals: DataFrame, cap: float, steps: int = 60) -> D
                                       .when(inside, newton).otherwise(middle))
                      .select("source", "source_size", "target", "unit", "tilt", "low", "high", "off"), "tilts")
         if state.where((F.col("off") >= TOLERANCE) & (F.abs("tilt") < FULL) & (F.col("high") - F.col("low") > 1e-12)).isEmpty():
-            break
-    return state
+            return state
+    raise RuntimeError(f"source rates did not converge in {steps} steps")
 
 
 def copies(docs: DataFrame, size: str, weights: list[int], share: float, cap: int = 2) -> DataFrame:

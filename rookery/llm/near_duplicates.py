@@ -33,12 +33,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.operators.pagerank import save
+from rookery.operators.pagerank import salted, save, spread_hubs
 
 SKETCH_BITS = 512
 BAND_ROWS = 7
 MISS = 1e-5
 TURNS = 1
+ROWS_AT_ONCE = 500
 SET_BITS = 1024
 # 4 MB, whatever the corpus.  A fuller sieve lets more texts through, no fewer.
 SIEVE_BITS = 1 << 25
@@ -84,6 +85,13 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(total)
 
 
+def _small(batches):
+    """Slices of the batches, so that few texts are held as Python objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def _sign(batches, words: int, bands: int):
     """Set size, digest of the set, band keys and both bitmaps of each text."""
     samples = bands * BAND_ROWS
@@ -91,7 +99,7 @@ def _sign(batches, words: int, bands: int):
     factors = rng.integers(0, 2**32, samples, dtype=np.uint32) | np.uint32(1)
     seeds = rng.integers(0, 2**63, samples, dtype=np.uint64)
     buffer = np.empty((256, samples), np.uint32)
-    for batch in batches:
+    for batch in _small(batches):
         sizes, digests, keys, sketches = [], [], [], []
         for text in batch.column(1).to_pylist():
             shingles = shingle_set(text, words)
@@ -119,7 +127,7 @@ def _sign(batches, words: int, bands: int):
 
 
 def _sets(batches, words: int, sieve: np.ndarray):
-    for batch in batches:
+    for batch in _small(batches):
         place = batch.column(0).to_numpy() % SIEVE_BITS
         passes = pa.array((sieve[place // 64] >> (place % 64).astype(np.uint64) & np.uint64(1)).astype(bool))
         batch = batch.filter(passes)
@@ -142,17 +150,21 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """``(id, component)`` for every end of ``links (a, b)``: the smallest id
     that links reach.  Each round takes the smallest label among neighbours
     and then that label's own label, so long chains shrink by halves."""
-    both = save(links.select("a", "b").union(links.select("b", "a")), "links")
-    labels = save(both.groupBy(F.col("a").alias("id")).agg(F.min(F.least("a", "b")).alias("component")), "labels")
+    ends = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    both = save(ends.union(ends.select("dst", "src")), "links")
+    labels = save(both.groupBy(F.col("src").alias("id")).agg(F.min(F.least("src", "dst")).alias("component")), "labels")
+    # The centre of a large family has its links in several partitions.
+    both, heavy = spread_hubs(both)
     while True:
-        near = (both.join(labels.select(F.col("id").alias("b"), "component"), "b")
-                .select(F.col("a").alias("id"), "component", F.lit(None).cast("long").alias("was"))
+        near = (both.join(salted(labels, heavy), ["src", "salt"])
+                .select(F.col("dst").alias("id"), "component", F.lit(None).cast("long").alias("was"))
                 .union(labels.select("id", "component", F.col("component").alias("was")))
                 .groupBy("id").agg(F.min("component").alias("near"), F.max("was").alias("was")))
         jump = labels.select(F.col("id").alias("near"), F.col("component").alias("far"))
         new = save(near.join(jump, "near", "left")
                    .select("id", F.least("near", "far").alias("component"), "was"), "labels")
         if new.where("component < was").isEmpty():
+            both.unpersist()
             return new.select("id", "component")
         labels = new.select("id", "component")
 

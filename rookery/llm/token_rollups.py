@@ -46,9 +46,9 @@ def commit(store: str, batch: int, changes: DataFrame, tokenizer: str, version:
     """Apply one batch of ``changes (doc_id, text, source, lang, deleted)``.
 
     A row that isn't ``deleted`` inserts its document, or revises it if the
-    store has it.  Deleting an unknown document changes nothing.  A batch must
-    not be older than those committed.  Returns False, having done nothing, if
-    ``batch`` was committed before.
+    store has it.  Deleting an unknown document changes nothing.  Returns False,
+    having done nothing, if ``batch`` was committed before.  A new batch older
+    than those committed is an error: its changes may be outdated.
 
     A null text counts no tokens; null sources and languages have totals of
     their own.  Rows without ``doc_id`` are ignored.  If a batch holds several
@@ -58,6 +58,9 @@ def commit(store: str, batch: int, changes: DataFrame, tokenizer: str, version:
     final = f"{store}/committed/{int(batch):012d}"
     if fs.exists(spark, final):
         return False
+    latest = max(map(int, fs.names(spark, f"{store}/committed")), default=batch)
+    if batch < latest:
+        raise ValueError(f"batch {batch} comes after batch {latest}")
     texts = changes.where("doc_id is not null").select(
         F.col("doc_id").cast("long"), "source", "lang", F.coalesce("deleted", F.lit(False)).alias("deleted"),
         F.when(F.coalesce("deleted", F.lit(False)), None).otherwise(F.col("text")).alias("text"))

@@ -67,6 +67,9 @@ def test_rollups_follow_changes_and_ignore_repeats(spark):
     assert not token_rollups.commit(store, 2, second, tokenizer(), "v1")
     got = {tuple(r) for r in token_rollups.totals(spark, store).collect()}
     assert got == {("t", "en", "v1", 1, 3), (None, None, "v1", 1, 0)}
+    with pytest.raises(ValueError):
+        token_rollups.commit(store, 0, first, tokenizer(), "v1")
+    assert {tuple(r) for r in token_rollups.totals(spark, store).collect()} == got
 
 
 def test_shards_are_even_and_keep_copies_together(spark):
@@ -96,6 +99,14 @@ def test_mix_meets_its_targets(spark):
     assert len(got) == 3 and all(abs(r.taken - r.target) <= 50 and r.most <= 2 for r in got)
 
 
+@pytest.mark.parametrize("sizes, targets", [
+    ([300, 100], [450, 150]), ([300, 100, 200], [450, 150, 300]), ([0, 5], [0, 7.5]), ([1, 100, 1000], [2, 200, 1449.5]), ([], [])])
+def test_targets_share_what_caps_cut_off(spark, sizes, targets):
+    rows = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, source_size long")
+    got = sorted((r.source, r.target) for r in mixing.targets(rows, [3, 1, 2], 1.5, 2).collect())
+    assert [t for _, t in got] == pytest.approx(targets)
+
+
 def test_personal_data_positions(spark):
     # Made-up addresses and numbers.
     text = "é mail a.b@example.com or 10.0.0.1, 300.1.1.1, card 4111 1111 1111 1111 and +1 (265) 555-5428."
