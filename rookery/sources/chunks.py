@@ -30,10 +30,13 @@ is cut between lines.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rookery.functions.tags import TAG_COLUMNS, with_tags
+from rookery.functions.tags import RECORD_COLUMNS, TAG_COLUMNS, with_tags
 from rookery.operators.pagerank import save
 
 # Split point between records inside a body: the line end before "[Event ".
@@ -49,6 +52,7 @@ SEQ_BLOCK_BITS = 20
 
 # The Site tag, read by the same rules; its last path segment names the game.
 SITE = [("Site", "site")]
+TAG_VALUES = RECORD_COLUMNS + ["site"]
 
 
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
@@ -139,9 +143,30 @@ def game_records(chunks: DataFrame, tags=TAG_COLUMNS, extra=SITE, movetext: bool
     return records if heads.isEmpty() else _merge_heads(records, heads, values)
 
 
-def streamed_records(chunks: DataFrame) -> DataFrame:
-    """``game_records`` of a stream free of repeats, chunk by chunk."""
-    return _pieces(chunks, TAG_COLUMNS, SITE, False).where("is_record").drop("is_record")
+def chunk_pieces(chunks: DataFrame) -> DataFrame:
+    """Chunks free of repeats, parsed one by one as a stream needs them: their
+    records (``is_record``), and text that continues an earlier chunk's game."""
+    return _pieces(chunks, TAG_COLUMNS, SITE, False).where(F.col("is_record") | F.coalesce(*TAG_VALUES).isNotNull())
+
+
+def open_ends(pieces: DataFrame) -> DataFrame:
+    """What chunks still to come may bear on, one narrow row each: the last
+    record of every chunk, and text that continues an earlier game.  ``open``
+    marks records that lack a tag; the others keep only their place."""
+    values = F.struct("piece", *TAG_VALUES)
+    last = pieces.where("is_record").groupBy("archive", "seq").agg(F.max_by(values, "piece").alias("v")).select("archive", "seq", "v.*")
+    complete = reduce(and_, (F.col(c).isNotNull() for c in RECORD_COLUMNS))
+    last = last.select("archive", "seq", "piece", F.lit(True).alias("is_record"), (~complete).alias("open"),
+                       *(F.when(~complete, F.col(c)).alias(c) for c in TAG_VALUES))
+    return last.unionByName(pieces.where("not is_record").select(
+        "archive", "seq", "piece", "is_record", F.lit(False).alias("open"), *TAG_VALUES))
+
+
+def continued(ends: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The open records among all ``open_ends`` so far, as they were parsed and
+    with the tags that other chunks hold for them."""
+    records = ends.where("is_record")
+    return records.where("open"), _merge_heads(records, ends.where("not is_record"), TAG_VALUES).where("open")
 
 
 def with_ordinal(records: DataFrame) -> DataFrame:
