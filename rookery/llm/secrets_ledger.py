@@ -4,6 +4,7 @@ Texts are addressed by their SHA-256.  The ledger, a folder of committed scans,
 knows which blobs were searched with which version of the rules.  A scan
 searches only blobs that are new to the current rules, however many paths,
 copies and historical versions share them, and joins findings back to all.
+The ledger keeps where secrets are, never the secrets themselves.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ RULES = "2"
 BASE = ["assign", "access", "hex"]
 # Private key blocks and tokens with a well-known prefix; their kinds follow the base ones.
 ADDED = ["key_block", "bearer"]
-FINDINGS = f"array<{spans.SPAN}>"
+FINDINGS = "array<struct<start:int,end:int,kind:string>>"
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]++)"""
 
@@ -60,7 +61,8 @@ def scan(store: str, versions: DataFrame, rules: str = RULES) -> None:
     unseen = (versions.select(blob(F.col("text")).alias("blob"), F.coalesce("text", F.lit("")).alias("text"))
               .dropDuplicates(["blob"]).join(known, "blob", "left_anti"))
     aside = f"{store}/aside-{uuid.uuid4().hex}"
-    unseen.select("blob", F.lit(rules).alias("rules"), findings(F.col("text")).alias("findings")).write.parquet(aside)
+    places = F.transform(findings(F.col("text")), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+    unseen.select("blob", F.lit(rules).alias("rules"), places.alias("findings")).write.parquet(aside)
     if not spark.read.parquet(aside).isEmpty():
         fs.mkdirs(spark, f"{store}/scans")
         fs.rename(spark, aside, f"{store}/scans/{uuid.uuid4().hex}")

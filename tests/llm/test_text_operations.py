@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
 import tempfile
 import zlib
 
@@ -117,6 +118,14 @@ def test_personal_data_positions(spark):
     assert got == {1: ",".join(f"{k}:{text.index(v)}:{text.index(v) + len(v)}" for k, v in want), 2: "", 3: ""}
 
 
+def test_positions_of_many_matches(spark):
+    sizes = [0, 1, 63, 64, 65, 129, 40_000]
+    texts = spark.createDataFrame([(n, "é " + "ab1 c22 " * (n // 2) + "x333" * (n % 2)) for n in sizes], "n int, text string")
+    for r in texts.select("n", "text", spans.found(F.col("text"), "digits", "[0-9]+").alias("spans")).collect():
+        assert [(s.start, s.end, s.value) for s in r.spans] == [(*m.span(), m[0]) for m in re.finditer("[0-9]+", r.text)]
+        assert len(r.spans) == r.n
+
+
 def test_ledger_searches_each_text_once_per_rules(spark):
     # A made-up credential.
     rows = spark.createDataFrame([("a", "token = 'abcdefghijkl123'"), ("b", "token = 'abcdefghijkl123'"), ("c", None)], "path string, text string")
@@ -124,6 +133,7 @@ def test_ledger_searches_each_text_once_per_rules(spark):
     secrets_ledger.scan(store, rows)
     secrets_ledger.scan(store, rows)
     assert len(os.listdir(f"{store}/scans")) == 1
+    assert "abcdefghijkl123" not in str(spark.read.option("recursiveFileLookup", True).parquet(f"{store}/scans").collect())
     got = {r.path: len(r.findings) for r in secrets_ledger.findings_by_path(store, rows, "path").collect()}
     assert got == {"a": 1, "b": 1, "c": 0}
 
