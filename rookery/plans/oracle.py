@@ -12,7 +12,7 @@ from pathlib import Path
 
 FOLDER = Path(__file__).with_name("sql")
 SHARED = ["records", "moves"]
-ON_MOVES = ["moves_table_load", "opening_explorer", "evaluation_loss_by_rating"]
+ON_MOVES = ["moves_table_load", "opening_explorer", "evaluation_loss_by_rating", "thinking_time_by_move"]
 
 
 def statement(name: str) -> str:

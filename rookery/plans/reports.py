@@ -464,6 +464,10 @@ def evaluation_loss_by_rating(spark, folder):
     return mv.evaluation_loss(records_with_moves(spark, folder))
 
 
+def thinking_time_by_move(spark, folder):
+    return mv.thinking_time(records_with_moves(spark, folder))
+
+
 def frequent_move_patterns(spark, folder, least_share: float = 0.02, longest: int = 4):
     return mv.frequent_patterns(records_with_moves(spark, folder), least_share, longest)
 
