@@ -4,10 +4,10 @@ A text holds an item when at least 65% of the item's words stand in it in order
 and close together, half of its closing words, which hold the answer, among them.
 
 1. One pass over all texts counts how often each of the benchmark's words occurs,
-   which gives the words' TF-IDF weights.
-2. A randomised singular value decomposition of TF-IDF passages finds a latent
-   space of 128 dimensions.  Spark multiplies the passages of a sample of
-   texts; the benchmark's own passages weigh as much as all of those.
+   which gives the words' TF-IDF weights, and multiplies the texts' passages with
+   random directions.  The benchmark's own passages weigh as much as all of those.
+2. A randomised singular value decomposition (Nyström's method) of the weighted
+   passages finds a latent space of 128 dimensions from these products.
 3. A second pass over all texts places every stretch in that space.  Stretches
    whose cosine with an item is high enough are candidates.
 4. Candidates are checked in word order by the longest common subsequence.
@@ -30,8 +30,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.operators.pagerank import save
-
 # Items searched at a time: every task holds their words and vectors.
 BLOCK_ITEMS = 2_000
 SHARE = 0.65
@@ -42,8 +40,6 @@ CELL = 16
 DIMENSIONS = 128
 # Further dimensions that the decomposition computes for accuracy and then drops.
 SPARE = 16
-# About so many texts fit the latent space.  All texts are searched.
-FIT_TEXTS = 4_000
 # Least cosine of a candidate.
 COSINE = 0.5
 # Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese put no blanks between words.
@@ -106,64 +102,59 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-6)
 
 
-def _counted(batches, index: dict[bytes, int]):
-    """How often this partition's texts hold each term; under -1, how many texts."""
-    total, seen = np.zeros(len(index) + 1, np.int64), 0
-    for batch in batches:
-        texts = batch.column(0).to_pylist()
-        seen += len(texts)
-        for a, b in in_blocks(texts):
-            total += np.bincount(np.concatenate([numbers(t, index) for t in texts[a:b]]) + 1, minlength=len(total))
-    total[0] = seen
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_pydict({"term": pa.array(used - 1, pa.int64()), "n": pa.array(total[used], pa.int64())})
-
-
-def _multiplied(each: list[np.ndarray], weight: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """``A'A basis`` for the matrix ``A`` of these passages' TF-IDF vectors, one
-    passage per cell, each of length one."""
+def _multiplied(each: list[np.ndarray], basis: np.ndarray) -> np.ndarray:
+    """``A'A basis`` for the matrix ``A`` of these passages' word counts, one
+    passage per cell, each of about length one."""
     cells, _ = _cells(each)
-    lengths = np.maximum((weight[cells] ** 2).sum(axis=1, keepdims=True), 1e-6)
-    passages = _placed(cells, weight[:, None] * basis) / lengths
-    order = np.argsort(cells, axis=None, kind="stable")
-    terms, begins = np.unique(cells.ravel()[order], return_index=True)
+    known = np.maximum((cells >= 0).sum(axis=1, keepdims=True), 1)
+    passages = _placed(cells, basis.astype(np.float32)) / known.astype(np.float32)
+    # Short numbers sort faster.
+    flat = cells.ravel().astype(np.int16 if len(basis) < 2**15 else np.int64)
+    order = np.argsort(flat, kind="stable")
+    terms, begins = np.unique(flat[order], return_index=True)
     product = np.zeros(basis.shape)
-    for term, a, b in zip(terms, begins, [*begins[1:], len(order)]):
+    for term, a, b in zip(terms.tolist(), begins.tolist(), [*begins[1:].tolist(), len(order)]):
         if term >= 0:
-            product[term] = weight[term] * passages[order[a:b] // CELL].sum(axis=0)
+            product[term] = passages[order[a:b] // CELL].sum(axis=0)
     return product
 
 
-def _products(batches, index: dict[bytes, int], weight: np.ndarray, basis: np.ndarray):
-    """This partition's share of ``_multiplied``, one row per term."""
-    total = np.zeros(basis.shape)
+def _products(batches, index: dict[bytes, int], basis: np.ndarray):
+    """How often this partition's texts hold each term, and the term's row of ``_multiplied``."""
+    times, total = np.zeros(len(basis), np.int64), np.zeros(basis.shape)
     for batch in batches:
         texts = batch.column(0).to_pylist()
-        for a, b in in_blocks(texts):
-            total += _multiplied([numbers(t, index) for t in texts[a:b]], weight, basis)
-    used = np.flatnonzero(total.any(axis=1))
-    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), *(pa.array(c) for c in total[used].T)],
-                                     ["term", *(f"d{i}" for i in range(total.shape[1]))])
-
-
-def _latent_space(sample: DataFrame, index: dict[bytes, int], weight: np.ndarray, items: list[np.ndarray]) -> np.ndarray:
-    """The leading right singular vectors, one row per term and one of zeros."""
+        for a, b in in_blocks(texts, 4_000_000):
+            each = [numbers(t, index) for t in texts[a:b]]
+            times += np.bincount(np.concatenate(each) + 1, minlength=len(times) + 1)[1:]
+            total += _multiplied(each, basis)
+    used = np.flatnonzero(times)
+    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(times[used]), *(pa.array(c) for c in total[used].T)],
+                                     ["term", "n", *(f"d{i}" for i in range(total.shape[1]))])
+
+
+def _latent_space(docs: DataFrame, index: dict[bytes, int], items: list[np.ndarray]) -> np.ndarray:
+    """Each term's latent vector, its TF-IDF weight included, and a row of zeros
+    for unknown words.  All ``docs`` take part."""
     size = min(DIMENSIONS + SPARE, len(index))
     names = [f"d{i}" for i in range(size)]
-    schema = ", ".join(["term long", *(f"{d} double" for d in names)])
-
-    def product(basis: np.ndarray) -> np.ndarray:
-        parts = sample.mapInArrow(partial(_products, index=index, weight=weight, basis=basis), schema)
-        rows = parts.groupBy("term").agg(*(F.sum(d).alias(d) for d in names)).toPandas()
-        texts, own = np.zeros(basis.shape), _multiplied(items, weight, basis)
-        texts[rows["term"].to_numpy(np.int64)] = rows[names].to_numpy()
-        return own / max(np.linalg.norm(own), 1e-9) + texts / max(np.linalg.norm(texts), 1e-9)
-
+    schema = ", ".join(["term long, n long", *(f"{d} double" for d in names)])
     start = np.random.default_rng(0).standard_normal((len(index) + 1, size))
     start[-1] = 0
-    basis = np.linalg.qr(product(start))[0]
-    _, turn = np.linalg.eigh((small := basis.T @ product(basis)) + small.T)
-    return basis @ turn[:, ::-1][:, :DIMENSIONS]
+    start = np.linalg.qr(start)[0]
+    parts = docs.select("text").mapInArrow(partial(_products, index=index, basis=start), schema)
+    rows = parts.groupBy("term").agg(*(F.sum(c).alias(c) for c in ["n", *names])).toPandas()
+    terms = rows["term"].to_numpy(np.int64)
+    frequency, texts = np.zeros(len(index)), np.zeros(start.shape)
+    frequency[terms], texts[terms] = rows["n"], rows[names]
+    weight = np.append(np.log1p(max(frequency.sum(), 1) / (frequency + 1)), 0)[:, None]
+    # The weighted passages' products with ``start / weight`` are these products, weighted.
+    own, texts = weight * _multiplied(items, start), weight * texts
+    product = own / max(np.linalg.norm(own), 1e-9) + texts / max(np.linalg.norm(texts), 1e-9)
+    small = (start[:-1] / weight[:-1]).T @ product[:-1]
+    values, turn = np.linalg.eigh(small + small.T)
+    kept = values > 1e-6 * values[-1]
+    return weight * np.linalg.svd(product @ (turn[:, kept] / np.sqrt(values[kept])), full_matrices=False)[0][:, :DIMENSIONS]
 
 
 @dataclass
@@ -301,15 +292,7 @@ def searcher(docs: DataFrame, benchmark: DataFrame) -> Searcher | None:
         return None
     index = {w: i for i, w in enumerate(sorted({w for _, text in rows for w in words(text)}))}
     items = [numbers(t, index) for _, t in rows]
-    counts = (docs.select("text").mapInArrow(partial(_counted, index=index), "term long, n long")
-              .groupBy("term").agg(F.sum("n").alias("n")).toPandas().set_index("term")["n"])
-    frequency = counts.reindex(range(len(index)), fill_value=0).to_numpy()
-    weight = np.append(np.log1p(max(frequency.sum(), 1) / (frequency + 1)), 0)
-    # Texts are drawn by their hash, so reruns agree, and equal ones count once.
-    one_in = max(1, int(counts.get(-1, 0)) // FIT_TEXTS)
-    sample = save(docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0).distinct(), "passages")
-    space = weight[:, None] * _latent_space(sample, index, weight, items)
-    return Searcher(index, space.astype(np.float32), [i for i, _ in rows], items)
+    return Searcher(index, _latent_space(docs, index, items).astype(np.float32), [i for i, _ in rows], items)
 
 
 def _searchers(docs: DataFrame, benchmark: DataFrame) -> list[Searcher]:

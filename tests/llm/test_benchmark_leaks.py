@@ -55,6 +55,26 @@ def test_benchmarks_are_searched_in_blocks(spark, monkeypatch, size):
     assert sorted(r.doc_id for r in dc.clean(docs, bench).collect()) == [3, 4]
 
 
+def test_all_texts_fit_the_latent_space(spark, monkeypatch):
+    seen, fit = [], dc._latent_space
+    monkeypatch.setattr(dc, "_latent_space", lambda docs, *rest: seen.append(docs.count()) or fit(docs, *rest))
+    docs = spark.range(9000).selectExpr("id as doc_id", "concat('one two three four five ', id) as text")
+    bench = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
+    assert dc.searcher(docs, bench) and seen == [9000]
+
+
+def test_one_pass_finds_the_leading_directions(spark, monkeypatch):
+    monkeypatch.setattr(dc, "DIMENSIONS", 3)
+    # Three groups of words that never meet span the space; rare mixtures don't.
+    groups = [" ".join(f"g{g}w{k}" for k in range(16)) for g in range(3)]
+    items = [dc.words(t) for t in groups]
+    index = {w: i for i, w in enumerate(sorted({w for item in items for w in item}))}
+    docs = spark.createDataFrame([(t,) for t in groups * 20] + [("g0w1 g1w2",), ("g2w3 unknown",), ("",), (None,)], "text string")
+    space = dc._unit(dc._latent_space(docs, index, [dc.numbers(t, index) for t in groups])[:-1])
+    same = np.array([[v[:2] == w[:2] for v in index] for w in index])
+    assert np.allclose(space @ space.T, same, atol=0.05)
+
+
 def test_empty_tables_hold_no_leaks(spark):
     docs, bench = (spark.createDataFrame([], f"{c} long, text string") for c in ("doc_id", "item_id"))
     some = spark.createDataFrame([(1, "five words of some text")], "item_id long, text string")
