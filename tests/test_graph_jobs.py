@@ -336,3 +336,17 @@ def test_core_numbers_match_peeling(spark, recs):
                     left[u].discard(v)
     got = {r["name"]: r["core_number"] for r in reports.player_core_number(spark, table_dir(FOLDER)).collect()}
     assert got == want and max(want.values()) > 2
+
+
+def test_the_win_graph_parses_only_the_tags_it_needs(spark, monkeypatch):
+    parsed, read = [], reports.game_records
+
+    def noted(chunks, **options):
+        records = read(chunks, **options)
+        parsed.append(set(records.columns) - {"archive", "seq", "piece", "landed_at"})
+        return records
+
+    monkeypatch.setattr(reports, "game_records", noted)
+    names, edges = reports._graph(spark, table_dir("sf0.001"))
+    assert not names.isEmpty() and not edges.isEmpty()
+    assert parsed == [{"event_tag", "white", "black", "result"}]
