@@ -15,6 +15,8 @@ take part, so the rare words of a few long texts can't be learned by heart.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 
@@ -30,6 +32,7 @@ from rookery.operators.pagerank import save
 # and punctuation among them, separate words.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 BEGINNING = 5
+FEATURES_AT_ONCE = 200_000
 
 
 @dataclass(frozen=True)
@@ -45,18 +48,44 @@ def features(text: str | None) -> set[bytes]:
     return words | {w[:BEGINNING] for w in words}
 
 
-def _listed(batches):
+def _counted(batches):
+    """How many confirmed texts and how many texts in all hold each feature."""
+    confirmed, every = Counter(), Counter()
+
+    def counts():
+        found = list(every)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found, pa.binary()), pa.array([confirmed[f] for f in found], pa.int64()),
+             pa.array([every[f] for f in found], pa.int64())], ["f", "a", "b"])
+
     for batch in batches:
-        found = [list(features(t)) for t in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.binary()))],
-                                         ["positive", "features"])
+        for positive, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            found = features(text)
+            every.update(found)
+            if positive:
+                confirmed.update(found)
+            if len(every) > FEATURES_AT_ONCE:
+                yield counts()
+                confirmed.clear()
+                every.clear()
+    yield counts()
 
 
 def _indexed(batches, index: dict[bytes, int]):
+    known = index.keys()
     for batch in batches:
-        found = [sorted(map(index.__getitem__, index.keys() & set(f))) for f in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))],
-                                         ["positive", "features"])
+        found = [sorted(map(index.__getitem__, known & features(t))) for t in batch.column(2).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int32()))],
+                                         ["positive", "draw", "features"])
+
+
+def _fitted(group: pa.Table, size: int, prior: float) -> pa.Table:
+    """Weights of one model; the bias is numbered ``size``."""
+    mask = group.column("positive").to_pylist()
+    lists = [np.array(x, np.int64) for x in group.column("features").to_pylist()]
+    w, bias = fit_nnpu([x for x, y in zip(lists, mask) if y], [x for x, y in zip(lists, mask) if not y], size, prior)
+    used = np.append(np.flatnonzero(w), size)
+    return pa.table({"feature": pa.array(used, pa.int32()), "weight": np.append(w, bias)[used]})
 
 
 def fit_nnpu(positive: list[np.ndarray], unlabelled: list[np.ndarray], size: int, prior: float,
@@ -88,41 +117,57 @@ def fit_nnpu(positive: list[np.ndarray], unlabelled: list[np.ndarray], size: int
 
 def train(docs: DataFrame, labels: DataFrame, max_positive: int = 4000, max_unlabelled: int = 12_000,
           min_texts: int = 5, apart: float = 5.0) -> Model:
-    """Fit a model on ``labels (doc_id, toxic)`` and the texts of ``docs``.
-
-    At most about ``max_positive`` confirmed toxic texts and ``max_unlabelled``
-    others are used, drawn by a hash of ``doc_id``; they alone reach the
-    driver, as numbers of features that at least ``min_texts`` of them share and
-    whose shares in the two samples lie ``apart`` standard errors or more.
-    The prior is the toxic share of all ``labels``.  Rows with a null label
-    are unlabelled.  Without a toxic example every text scores 0.
+    """Fit a model on ``labels (doc_id, toxic)`` and all texts of ``docs``.
+
+    Features are counted over all texts.  Those take part that at least
+    ``min_texts`` texts share and whose shares among confirmed toxic texts and
+    among all texts lie ``apart`` standard errors or more.  The texts are then
+    dealt into groups of about ``max_positive`` confirmed toxic ones and
+    ``max_unlabelled`` others; each group fits a model in a task of its own, and
+    the result is the mean of all models.  The prior is the toxic share of all
+    ``labels``.  Rows with a null label are unlabelled.  Without a toxic example
+    every text scores 0.
     """
     known = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
     n, toxic = known.agg(F.count("*"), F.coalesce(F.sum(F.col("toxic").cast("long")), F.lit(0))).first()
-    total = docs.count()
-    if not toxic or not total:
+    if not toxic or docs.isEmpty():
         return Model({}, -30.0)
     prior = min(0.95, toxic / n)
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    positive = known.where((F.col("toxic") == 1) & (draw < max_positive / toxic)).select("doc_id").distinct()
-    # About max_positive ids at most, so they go to the texts and not the texts to them.
-    confirmed = docs.select("doc_id", "text").join(F.broadcast(positive), "doc_id", "left_semi").select(F.lit(True), "text")
-    others = docs.select("doc_id", "text").where(draw >= 1 - max_unlabelled / total).select(F.lit(False), "text")
-    sample = save(confirmed.union(others).mapInArrow(_listed, "positive boolean, features array<binary>"), "toxic-sample")
-    n_p, n_u = (max(1, sample.where(c).count()) for c in ("positive", "not positive"))
-    a, b = F.count_if("positive"), F.count_if(~F.col("positive"))
+    # The ids are far smaller than the texts, so they go to the texts.
+    confirmed = known.where("toxic = 1").select("doc_id", F.lit(True).alias("positive")).distinct()
+    marked = (docs.select("doc_id", "text").join(F.broadcast(confirmed), "doc_id", "left")
+              .select("doc_id", F.coalesce("positive", F.lit(False)).alias("positive"), "text"))
+    total, found = marked.agg(F.count("*"), F.count_if("positive")).first()
+    n_p, n_u = max(1, found), total
     pooled = (F.col("a") + F.col("b")) / (n_p + n_u)
     error = F.sqrt(pooled * (1 - pooled) * (1 / n_p + 1 / n_u))
-    shared = (sample.select("positive", F.explode("features").alias("f")).groupBy("f").agg(a.alias("a"), b.alias("b"))
+    shared = (marked.select("positive", "text").mapInArrow(_counted, "f binary, a long, b long")
+              .groupBy("f").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
               .where((F.col("a") + F.col("b") >= min_texts) & (F.abs(F.col("a") / n_p - F.col("b") / n_u) > apart * error))
               .select("f").collect())
-    index = {bytes(r["f"]): i for i, r in enumerate(sorted(shared))}
-    rows = sample.mapInArrow(partial(_indexed, index=index), "positive boolean, features array<int>").toArrow()
-    mask = rows.column(0).to_numpy()
-    lists = [np.array(x, np.int64) for x in rows.column(1).to_pylist()]
-    w, bias = fit_nnpu([x for x, y in zip(lists, mask) if y], [x for x, y in zip(lists, mask) if not y],
-                       len(index), prior)
-    return Model({f: float(w[i]) for f, i in index.items() if abs(w[i]) > 1e-6}, bias)
+    index = {f: i for i, f in enumerate(sorted(bytes(r["f"]) for r in shared))}
+
+    # Confirmed texts are unlabelled ones too.  The kind with fewer groups of its
+    # own lends each of them to several models.
+    parts = {True: math.ceil(n_p / max_positive), False: math.ceil(n_u / max_unlabelled)}
+    models, size = max(parts.values()), len(index)
+    rows = save(marked.select("positive", F.xxhash64("doc_id", "text").alias("draw"), "text").mapInArrow(
+        partial(_indexed, index=index), "positive boolean, draw long, features array<int>"), "toxic-features")
+
+    def dealt(kind: bool) -> DataFrame:
+        first = F.pmod("draw", F.lit(parts[kind])).cast("int")
+        return (rows.where("positive") if kind else rows).select(
+            F.explode(F.sequence(first, F.lit(models - 1), F.lit(parts[kind]))).alias("model"),
+            F.lit(kind).alias("positive"), "features")
+
+    def fitted(group: pa.Table) -> pa.Table:
+        return _fitted(group, size, prior)
+
+    weights = (dealt(True).union(dealt(False)).groupBy("model")
+               .applyInArrow(fitted, "feature int, weight double")
+               .groupBy("feature").agg((F.sum("weight") / models).alias("weight")).toArrow())
+    mean = dict(zip(weights.column(0).to_pylist(), weights.column(1).to_pylist()))
+    return Model({f: mean[i] for f, i in index.items() if abs(mean.get(i, 0)) > 1e-6}, mean[size])
 
 
 def score(model: Model):

@@ -195,3 +195,14 @@ def test_toxicity_without_examples_scores_nothing(spark, docs):
     labels = spark.createDataFrame([(1, 0), (2, None)], "doc_id long, toxic int")
     model = toxicity.train(docs, labels)
     assert docs.select(toxicity.score(model)("text").alias("p")).where("p > 0.01").isEmpty()
+
+
+def test_toxicity_learns_from_every_text(spark):
+    """A word that only 20 of 400 toxic texts hold counts, however small the
+    groups are that the texts are dealt into.  All texts are made up."""
+    texts = [(i, "nasty" if i % 2 and i % 40 != 1 else "vile" if i % 2 else "kind") for i in range(800)]
+    docs = spark.createDataFrame([(i, f"{w} {PROSE}") for i, w in texts], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in texts], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels, max_positive=40, max_unlabelled=80, apart=2.0)
+    assert model.weights[b"vile"] > 0 and model.weights[b"nasty"] > 0 > model.weights[b"kind"]
+    assert b"w1" not in model.weights
