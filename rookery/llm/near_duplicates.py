@@ -24,13 +24,14 @@ unseen about once in a hundred thousand times.
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager
 from functools import partial, reduce
 from operator import add
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.operators.pagerank import salted, save, spread_hubs
@@ -85,6 +86,20 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(total)
 
 
+@contextmanager
+def _few_rows_at_once(spark: SparkSession):
+    """Whole texts written inside go to Python in batches of ROWS_AT_ONCE rows at
+    most: each running task holds a batch twice, in Spark and in Python."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(setting)
+    rows = int(usual)
+    spark.conf.set(setting, str(min(rows, ROWS_AT_ONCE) if rows > 0 else ROWS_AT_ONCE))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def _small(batches):
     """Slices of the batches, so that few texts are held as Python objects."""
     for batch in batches:
@@ -183,9 +198,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     docs = docs.select("doc_id", "text")
     bands = bands_for(percent)
-    signed = save(docs.mapInArrow(
-        partial(_sign, words=words, bands=bands),
-        "doc_id long, n_shingles long, digest binary, keys array<long>, sketch array<long>"), "signatures")
+    with _few_rows_at_once(docs.sparkSession):
+        signed = save(docs.mapInArrow(
+            partial(_sign, words=words, bands=bands),
+            "doc_id long, n_shingles long, digest binary, keys array<long>, sketch array<long>"), "signatures")
     named = signed.where("doc_id is not null and digest is not null")
     first = named.groupBy("digest").agg(F.min("doc_id").alias("id"))
     alone = named.join(first.select(F.col("id").alias("doc_id"), F.col("digest").alias("d")), "doc_id") \
@@ -261,8 +277,9 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
     never shuffled.
     """
     sieve = _sieve(pairs.select(F.col("a").alias("id")).union(pairs.select("b")))
-    sets = save(docs.where("doc_id is not null").mapInArrow(partial(_sets, words=words, sieve=sieve),
-                                                            "id long, shingles array<long>"), "shingles")
+    with _few_rows_at_once(docs.sparkSession):
+        sets = save(docs.where("doc_id is not null").mapInArrow(partial(_sets, words=words, sieve=sieve),
+                                                                "id long, shingles array<long>"), "shingles")
     side = lambda x: sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     return save(pairs.join(side("a"), "a").join(side("b"), "b")

@@ -40,6 +40,24 @@ def test_near_duplicates_group_copies(docs):
     assert all(got[i] == (i, True) for i in (0, 1, 5, 6, 7, 8))
 
 
+def test_near_duplicates_hold_few_texts_at_once(spark, monkeypatch):
+    """Batches of texts that reach Python are small, and the session's setting stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(setting)
+
+    usual_save, rows = near_duplicates.save, {}
+
+    def noted(df, label):
+        rows[label] = int(spark.conf.get(setting))
+        return usual_save(df, label)
+
+    monkeypatch.setattr(near_duplicates, "save", noted)
+    docs = spark.range(0, 3000, 1, 2).selectExpr("id as doc_id", "concat('one two three ', id div 2) as text")
+    assert near_duplicates.near_duplicate_groups(docs, 3, 85).where("kept").count() == 1500
+    assert rows["signatures"] <= 500 and rows["shingles"] <= 500
+    assert spark.conf.get(setting) == usual
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(None, PROSE), (5, PROSE), (3, PROSE + " end"), (3, PROSE), (None, "one two"), (None, "one two"), (8, None), (9, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
