@@ -9,8 +9,8 @@ encoding a text is mostly a join of known pieces.
 
 from __future__ import annotations
 
+import os
 import re
-from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -44,34 +44,45 @@ class PieceEncoder:
         for run, code in zip(runs, coded):
             ids = np.array(code.ids, self.dtype)
             ends = np.cumsum([len(p.encode()) + 1 for p in run])
-            cuts = [0, *np.searchsorted(np.cumsum(self.widths[ids]), ends, side="right").tolist()]
-            for piece, a, b in zip(run, cuts, cuts[1:]):
-                self.ids[piece] = ids[a:b].tobytes()
+            cuts = np.searchsorted(np.cumsum(self.widths[ids]), ends, side="right") * self.dtype.itemsize
+            held, start = ids.tobytes(), 0
+            for piece, end in zip(run, cuts.tolist()):
+                self.ids[piece] = held[start:end]
+                start = end
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, one after another as numbers of ``dtype``."""
-        # Two blanks in a row, or one before other white space, leave a piece
-        # that is empty or starts with white space: such texts are cut with care.
-        cut = [t.split(" ") for t in texts]
         if len(self.ids) > self.remember:
             self.ids.clear()
-        odd = {p for p in set(chain.from_iterable(c[1:] for c in cut)).difference(self.ids) if not p or p[0].isspace()}
+        # What precedes the first cut follows no blank.
+        heads, cut = [], []
+        for text in texts:
+            head, *pieces = text.split(" ")
+            heads.append(head)
+            cut.append(pieces)
+        new = set().union(*cut).difference(self.ids)
+        # Two blanks in a row, or one before other white space, leave a piece
+        # that is empty or starts with white space: such texts are cut with care.
+        odd = {p for p in new if not p or p[0].isspace()}
         if odd:
-            cut = [_CUT.split(t) if not odd.isdisjoint(c[1:]) else c for t, c in zip(texts, cut)]
-        new = set(chain.from_iterable(c[1:] for c in cut)).difference(self.ids)
+            for i, text in enumerate(texts):
+                if not odd.isdisjoint(cut[i]):
+                    heads[i], *cut[i] = _CUT.split(text)
+            new = set().union(*cut).difference(self.ids)
         if new:
             self._learn(list(new))
-        # What precedes the first cut follows no blank.
-        heads = self.tokenizer.encode_batch_fast([c[0] for c in cut], add_special_tokens=False)
+        first = self.tokenizer.encode_batch_fast(heads, add_special_tokens=False)
         known = self.ids.__getitem__
-        return [np.array(h.ids, self.dtype).tobytes() + b"".join(map(known, c[1:])) for h, c in zip(heads, cut)]
+        return [np.array(h.ids, self.dtype).tobytes() + b"".join(map(known, c)) for h, c in zip(first, cut)]
 
 
 _LOADED: dict[str, PieceEncoder] = {}
 
 
 def encoder(path: str) -> PieceEncoder:
-    """One encoder per Python worker, kept from task to task."""
+    """One encoder per Python worker, kept from task to task.  A task has one
+    core, so the tokenizer starts no threads unless the environment asks for them."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     if path not in _LOADED:
         _LOADED[path] = PieceEncoder(path)
     return _LOADED[path]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import os
 import re
+import subprocess
+import sys
 import tempfile
 import zlib
 
@@ -34,6 +36,20 @@ def docs(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+def test_tokenizer_starts_no_threads():
+    """A task has one core; threads of its own would take those of other tasks."""
+    code = """if True:
+        import os, sys
+        from rookery.llm.encoding import encoder
+        own = encoder(sys.argv[1])
+        before = len(os.listdir("/proc/self/task"))
+        own.encode([f"one two{i}" for i in range(2000)])
+        print(len(os.listdir("/proc/self/task")) - before)"""
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    done = subprocess.run([sys.executable, "-c", code, tokenizer()], env=env, capture_output=True, text=True, check=True)
+    assert int(done.stdout) == 0
+
+
 def test_near_duplicates_group_copies(docs):
     got = {r.doc_id: (r.component_id, r.kept) for r in near_duplicates.near_duplicate_groups(docs, 3, 85).collect()}
     assert [got[i] for i in (2, 3, 4)] == [(2, True), (2, False), (2, False)]
