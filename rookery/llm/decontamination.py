@@ -25,11 +25,12 @@ from functools import cached_property, partial, reduce
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rookery.llm.batches import few_rows_at_once, small
+
 # Items searched at a time: every task holds their words and vectors.
 BLOCK_ITEMS = 2_000
 SHARE = 0.65
@@ -76,6 +77,20 @@ def in_blocks(texts: list[str | None], characters: int = 1_000_000):
         yield start, len(texts)
 
 
+def _gathered(batches, characters: int):
+    """The texts of several small batches at a time, about so many characters."""
+    texts, held = [], 0
+    for batch in batches:
+        own = batch.column(0).to_pylist()
+        texts += own
+        held += sum(len(t or "") for t in own)
+        if held >= characters:
+            yield texts
+            texts, held = [], 0
+    if texts:
+        yield texts
+
+
 def _cells(each: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The texts' words in rows of ``CELL``, the last row of a text filled up
     with -1, and the text of each row."""
@@ -122,8 +137,7 @@ def _multiplied(each: list[np.ndarray], basis: np.ndarray) -> np.ndarray:
 def _products(batches, index: dict[bytes, int], basis: np.ndarray):
     """How often this partition's texts hold each term, and the term's row of ``_multiplied``."""
     times, total = np.zeros(len(basis), np.int64), np.zeros(basis.shape)
-    for batch in batches:
-        texts = batch.column(0).to_pylist()
+    for texts in _gathered(batches, 4_000_000):
         for a, b in in_blocks(texts, 4_000_000):
             each = [numbers(t, index) for t in texts[a:b]]
             times += np.bincount(np.concatenate(each) + 1, minlength=len(times) + 1)[1:]
@@ -143,7 +157,8 @@ def _latent_space(docs: DataFrame, index: dict[bytes, int], items: list[np.ndarr
     start[-1] = 0
     start = np.linalg.qr(start)[0]
     parts = docs.select("text").mapInArrow(partial(_products, index=index, basis=start), schema)
-    rows = parts.groupBy("term").agg(*(F.sum(c).alias(c) for c in ["n", *names])).toPandas()
+    with few_rows_at_once(docs.sparkSession):
+        rows = parts.groupBy("term").agg(*(F.sum(c).alias(c) for c in ["n", *names])).toPandas()
     terms = rows["term"].to_numpy(np.int64)
     frequency, texts = np.zeros(len(index)), np.zeros(start.shape)
     frequency[terms], texts[terms] = rows["n"], rows[names]
@@ -326,9 +341,12 @@ def clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _leaks(fitted: Searcher):
-    @F.pandas_udf("boolean")
-    def leaks(texts: pd.Series) -> pd.Series:
-        held = {t for t, _ in found_items(texts.tolist(), fitted)}
-        return pd.Series([i in held for i in range(len(texts))], dtype=bool)
+    @F.arrow_udf("boolean")
+    def leaks(texts: pa.Array) -> pa.Array:
+        found = []
+        for part in small(texts):
+            held = {t for t, _ in found_items(part.to_pylist(), fitted)}
+            found += (i in held for i in range(len(part)))
+        return pa.array(found, pa.bool_())
 
     return leaks

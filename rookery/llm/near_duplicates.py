@@ -24,23 +24,23 @@ unseen about once in a hundred thousand times.
 from __future__ import annotations
 
 import math
-from contextlib import contextmanager
 from functools import partial, reduce
+from itertools import chain
 from operator import add
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rookery.llm.batches import few_rows_at_once, small
 from rookery.operators.pagerank import salted, save, spread_hubs
 
 SKETCH_BITS = 512
 BAND_ROWS = 7
 MISS = 1e-5
 TURNS = 1
-ROWS_AT_ONCE = 500
 SET_BITS = 1024
 # 4 MB, whatever the corpus.  A fuller sieve lets more texts through, no fewer.
 SIEVE_BITS = 1 << 25
@@ -86,27 +86,6 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(total)
 
 
-@contextmanager
-def _few_rows_at_once(spark: SparkSession):
-    """Whole texts written inside go to Python in batches of ROWS_AT_ONCE rows at
-    most: each running task holds a batch twice, in Spark and in Python."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    usual = spark.conf.get(setting)
-    rows = int(usual)
-    spark.conf.set(setting, str(min(rows, ROWS_AT_ONCE) if rows > 0 else ROWS_AT_ONCE))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
-
-
-def _small(batches):
-    """Slices of the batches, so that few texts are held as Python objects."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-            yield batch.slice(start, ROWS_AT_ONCE)
-
-
 def _sign(batches, words: int, bands: int):
     """Set size, digest of the set, band keys and both bitmaps of each text."""
     samples = bands * BAND_ROWS
@@ -114,7 +93,7 @@ def _sign(batches, words: int, bands: int):
     factors = rng.integers(0, 2**32, samples, dtype=np.uint32) | np.uint32(1)
     seeds = rng.integers(0, 2**63, samples, dtype=np.uint64)
     buffer = np.empty((256, samples), np.uint32)
-    for batch in _small(batches):
+    for batch in chain.from_iterable(map(small, batches)):
         sizes, digests, keys, sketches = [], [], [], []
         for text in batch.column(1).to_pylist():
             shingles = shingle_set(text, words)
@@ -142,8 +121,8 @@ def _sign(batches, words: int, bands: int):
 
 
 def _sets(batches, words: int, sieve: np.ndarray):
-    for batch in _small(batches):
-        place = batch.column(0).to_numpy() % SIEVE_BITS
+    for batch in chain.from_iterable(map(small, batches)):
+        place = batch.column(2).to_numpy()
         passes = pa.array((sieve[place // 64] >> (place % 64).astype(np.uint64) & np.uint64(1)).astype(bool))
         batch = batch.filter(passes)
         sets = [shingle_set(t, words).view(np.int64) for t in batch.column(1).to_pylist()]
@@ -198,7 +177,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     docs = docs.select("doc_id", "text")
     bands = bands_for(percent)
-    with _few_rows_at_once(docs.sparkSession):
+    with few_rows_at_once(docs.sparkSession):
         signed = save(docs.mapInArrow(
             partial(_sign, words=words, bands=bands),
             "doc_id long, n_shingles long, digest binary, keys array<long>, sketch array<long>"), "signatures")
@@ -259,11 +238,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def _place(number: str) -> F.Column:
+    """An id's bit in a sieve.  Ids are hashed, as many may end in the same bits."""
+    return F.pmod(F.xxhash64(F.col(number).cast("long")), F.lit(SIEVE_BITS))
+
+
 def _sieve(ids: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size in which the hash of every one of ``ids`` is set."""
-    place = F.pmod(F.col("id"), F.lit(SIEVE_BITS))
-    rows = ids.groupBy(F.shiftright(place, 6).cast("int").alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(id, {SIEVE_BITS}) % 64 as int))")).alias("bits")).toPandas()
+    """A bitmap of fixed size in which the place of every one of ``ids`` is set."""
+    rows = (ids.select(_place("id").alias("place")).groupBy(F.shiftright("place", 6).cast("int").alias("word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")).toPandas())
     sieve = np.zeros(SIEVE_BITS // 64, np.int64)
     sieve[rows["word"].to_numpy()] = rows["bits"].to_numpy()
     return sieve.view(np.uint64)
@@ -277,9 +260,9 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
     never shuffled.
     """
     sieve = _sieve(pairs.select(F.col("a").alias("id")).union(pairs.select("b")))
-    with _few_rows_at_once(docs.sparkSession):
-        sets = save(docs.where("doc_id is not null").mapInArrow(partial(_sets, words=words, sieve=sieve),
-                                                                "id long, shingles array<long>"), "shingles")
+    with few_rows_at_once(docs.sparkSession):
+        sets = save(docs.where("doc_id is not null").select("doc_id", "text", _place("doc_id")).mapInArrow(
+            partial(_sets, words=words, sieve=sieve), "id long, shingles array<long>"), "shingles")
     side = lambda x: sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     return save(pairs.join(side("a"), "a").join(side("b"), "b")

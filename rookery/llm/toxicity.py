@@ -21,11 +21,11 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rookery.llm.batches import few_rows_at_once, small
 from rookery.operators.pagerank import save
 
 # Upper-case ASCII letters become lower-case; other ASCII characters, digits
@@ -141,18 +141,21 @@ def train(docs: DataFrame, labels: DataFrame, max_positive: int = 4000, max_unla
     n_p, n_u = max(1, found), total
     pooled = (F.col("a") + F.col("b")) / (n_p + n_u)
     error = F.sqrt(pooled * (1 - pooled) * (1 / n_p + 1 / n_u))
-    shared = (marked.select("positive", "text").mapInArrow(_counted, "f binary, a long, b long")
-              .groupBy("f").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
-              .where((F.col("a") + F.col("b") >= min_texts) & (F.abs(F.col("a") / n_p - F.col("b") / n_u) > apart * error))
-              .select("f").collect())
+    counted = (marked.select("positive", "text").mapInArrow(_counted, "f binary, a long, b long")
+               .groupBy("f").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+               .where((F.col("a") + F.col("b") >= min_texts) & (F.abs(F.col("a") / n_p - F.col("b") / n_u) > apart * error))
+               .select("f"))
+    with few_rows_at_once(docs.sparkSession):
+        shared = counted.collect()
     index = {f: i for i, f in enumerate(sorted(bytes(r["f"]) for r in shared))}
 
     # Confirmed texts are unlabelled ones too.  The kind with fewer groups of its
     # own lends each of them to several models.
     parts = {True: math.ceil(n_p / max_positive), False: math.ceil(n_u / max_unlabelled)}
     models, size = max(parts.values()), len(index)
-    rows = save(marked.select("positive", F.xxhash64("doc_id", "text").alias("draw"), "text").mapInArrow(
-        partial(_indexed, index=index), "positive boolean, draw long, features array<int>"), "toxic-features")
+    with few_rows_at_once(docs.sparkSession):
+        rows = save(marked.select("positive", F.xxhash64("doc_id", "text").alias("draw"), "text").mapInArrow(
+            partial(_indexed, index=index), "positive boolean, draw long, features array<int>"), "toxic-features")
 
     def dealt(kind: bool) -> DataFrame:
         first = F.pmod("draw", F.lit(parts[kind])).cast("int")
@@ -174,10 +177,11 @@ def score(model: Model):
     """A column function that gives a text's chance of being toxic.  An empty
     or null text has no words and gets the model's base rate."""
 
-    @F.pandas_udf("double")
-    def chance(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def chance(texts: pa.Array) -> pa.Array:
         weights, known = model.weights, model.weights.keys()
-        z = np.array([model.bias + sum(map(weights.__getitem__, known & features(t))) for t in texts])
-        return pd.Series(1 / (1 + np.exp(-np.clip(z, -30, 30))))
+        z = np.array([model.bias + sum(map(weights.__getitem__, known & features(t)))
+                      for part in small(texts) for t in part.to_pylist()])
+        return pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30))), pa.float64())
 
     return chance

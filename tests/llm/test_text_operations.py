@@ -74,6 +74,24 @@ def test_near_duplicates_hold_few_texts_at_once(spark, monkeypatch):
     assert spark.conf.get(setting) == usual
 
 
+def test_only_texts_of_near_pairs_are_cut_again(spark, monkeypatch):
+    """Also when ids of different partitions end in the same bits."""
+    usual_save, cut = near_duplicates.save, []
+
+    def noted(df, label):
+        saved = usual_save(df, label)
+        if label == "shingles":
+            cut.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(near_duplicates, "save", noted)
+    texts = [" ".join(f"w{i}x{j}" for j in range(30)) for i in range(50)]  # made-up words
+    rows = [((part << 33) + i, t if part == 0 else f"{t} end" if i == 0 else f"{part} ".join(t.split()))
+            for part in range(4) for i, t in enumerate(texts)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("not kept").count() == 3 and 0 < max(cut) < 20
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(None, PROSE), (5, PROSE), (3, PROSE + " end"), (3, PROSE), (None, "one two"), (None, "one two"), (8, None), (9, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
@@ -231,6 +249,24 @@ def test_toxicity_without_examples_scores_nothing(spark, docs):
     assert docs.select(toxicity.score(model)("text").alias("p")).where("p > 0.01").isEmpty()
 
 
+def test_toxicity_holds_few_texts_at_once(spark, monkeypatch):
+    """Batches of texts that reach Python are small, and the session's setting stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(setting)
+    usual_save, rows = toxicity.save, {}
+
+    def noted(df, label):
+        rows[label] = int(spark.conf.get(setting))
+        return usual_save(df, label)
+
+    monkeypatch.setattr(toxicity, "save", noted)
+    docs = spark.range(3000).selectExpr("id as doc_id", "if(id % 2 = 0, 'vile', 'kind') as text")
+    model = toxicity.train(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 = 0 as int) as toxic"))
+    assert rows["toxic-features"] <= 500 and spark.conf.get(setting) == usual
+    scored = docs.select("text", toxicity.score(model)("text").alias("p"))
+    assert scored.where("(text = 'vile') != (p >= 0.5)").isEmpty()
+
+
 def test_toxicity_learns_from_every_text(spark):
     """A word that only 20 of 400 toxic texts hold counts, however small the
     groups are that the texts are dealt into.  All texts are made up."""
